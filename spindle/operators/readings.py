@@ -52,8 +52,11 @@ def parse_readings(
     """
     source = df.schema[col].dataType
     text = utf8_text(col) if isinstance(source, BinaryType) else F.col(col)
-    parsed = df.select(*_present(df, keep), parse_json(text, schema).alias("_reading"))
-    return parsed.select(*_present(df, keep), *[F.col("_reading")[f.name].alias(f.name) for f in schema.fields])
+    # Flattening through a generator (inline of a one-element array) parses each
+    # payload exactly once: the optimizer cannot push later filters on the
+    # parsed fields below a generator, whereas through a plain projection it
+    # would inline one JSON parse per referenced field into the filter.
+    return df.select(*_present(df, keep), F.inline(F.array(parse_json(text, schema))))
 
 
 def parse_event_time(df: DataFrame, col: str = "timestamp", fmt: str = WIRE_TIME_FORMAT, strict: bool = True) -> DataFrame:

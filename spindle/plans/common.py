@@ -19,7 +19,7 @@ RUN_TIME = "2026-03-30 00:00:00"
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, folder, "sensor_messages")
+    return read_table(spark, folder, "sensor_messages", spread_rows=True)
 
 
 def readings(spark: SparkSession, folder: str, lenient: bool = True, keep=("seq",)) -> DataFrame:

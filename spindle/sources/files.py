@@ -12,10 +12,34 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read the Parquet table ``<folder>/<name>.parquet``."""
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over at least ``min_partitions`` tasks when the scan yields fewer.
+
+    A scan splits only at Parquet row groups, so a table stored as a few
+    large row groups would run every following narrow step (JSON parsing,
+    grading) in a handful of tasks. A large table stored as many files
+    already has enough splits and is returned unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_table(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    schema: StructType | None = None,
+    spread_rows: bool = False,
+) -> DataFrame:
+    """Read the Parquet table ``<folder>/<name>.parquet``.
+
+    ``spread_rows`` spreads a fact table over the session's parallelism (see ``spread``).
+    """
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    return spread(df) if spread_rows else df
 
 
 def message_file_stream(
