@@ -153,3 +153,26 @@ def stream_sequence_check(spark: SparkSession, folder: str) -> DataFrame:
     checked = sequence_check_stream(parsed)
     run_pipeline(checked, {"sequence": BatchWriter(ParquetBatchSink(f"{root}/sequence"), name="sequence")}, f"{root}/_checkpoints")
     return _read(spark, f"{root}/sequence").select("seq", "machine_id", "timestamp", "prior_max", "fails_sequence")
+
+
+DELIVERY_COLUMNS = ["seq", "kafka_partition", "kafka_offset"]
+
+
+def deliver_capped(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int = 1) -> str:
+    """Drain the landed messages in bounded micro-batches, resuming from ``root``'s checkpoint.
+
+    Each call is one run of the stream: it picks up where the previous run on
+    the same ``root`` stopped, delivers at most ``max_files_per_trigger``
+    files per micro-batch and records the delivering batch id of every
+    message. Returns the folder of delivered rows.
+    """
+    prepare(spark)
+    stream = message_file_stream(spark, landing, max_files_per_trigger=max_files_per_trigger).select(*DELIVERY_COLUMNS)
+    out = f"{root}/delivered"
+    run_pipeline(stream, {"delivered": BatchWriter(ParquetBatchSink(out), name="delivered")}, f"{root}/_checkpoints")
+    return out
+
+
+def delivered(spark: SparkSession, root: str) -> DataFrame:
+    """Rows delivered by ``deliver_capped`` runs on ``root``, with their batch id."""
+    return _read(spark, f"{root}/delivered").select(*DELIVERY_COLUMNS, F.col("batch_id").cast("long"))
