@@ -18,6 +18,7 @@ from spindle.streaming.pipeline import graded_stream, log_rows, run_pipeline
 from spindle.streaming.state import stream_sequence_check as sequence_check_stream
 from spindle.streaming.writer import BatchWriter, ConsoleBatchSink, ParquetBatchSink
 from spindle.operators.readings import parse_event_time, parse_readings
+from spindle.plans.common import with_readings
 
 TOPIC_TABLE = "sensor_messages.parquet"
 
@@ -176,3 +177,18 @@ def deliver_capped(spark: SparkSession, landing: str, root: str, max_files_per_t
 def delivered(spark: SparkSession, root: str) -> DataFrame:
     """Rows delivered by ``deliver_capped`` runs on ``root``, with their batch id."""
     return _read(spark, f"{root}/delivered").select(*DELIVERY_COLUMNS, F.col("batch_id").cast("long"))
+
+
+READ_MESSAGE_STREAM_SQL = (
+    "SELECT seq, topic, kafka_partition, kafka_offset, kafka_timestamp, msg_key, value FROM sensor_messages"
+)
+
+ALERT_STREAM_TO_SINK_SQL = with_readings(
+    'SELECT seq, machine_id, rpm, bearing_temperature, "timestamp", anomaly_level, alert_message FROM messaged '
+    "WHERE anomaly_level IN ('WARNING', 'CRITICAL')"
+)
+
+FANOUT_STREAM_SINKS_SQL = with_readings(
+    """SELECT sink, seq, machine_id, rpm, bearing_temperature, "timestamp", anomaly_level, alert_message
+FROM messaged, (VALUES ('log'), ('console')) AS sinks(sink)"""
+)
