@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spindle.operators.readings import graded_readings, parse_event_time, parse_readings
-from spindle.session import prepare
+from spindle.session import materialize, prepare
 from spindle.sources.files import read_table
 
 # Processing time stamped by the batch jobs that take a fixed ``now``.
@@ -19,18 +19,23 @@ RUN_TIME = "2026-03-30 00:00:00"
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, folder, "sensor_messages", spread_rows=True)
+    return read_table(spark, folder, "sensor_messages", spread_on="seq")
 
 
-def readings(spark: SparkSession, folder: str, lenient: bool = True, keep=("seq",)) -> DataFrame:
-    """Parsed readings; times parsed leniently unless ``lenient`` is False (then left as text)."""
+def readings(spark: SparkSession, folder: str, lenient: bool = True, keep=("seq",), reused: bool = False) -> DataFrame:
+    """Parsed readings; times parsed leniently unless ``lenient`` is False (then left as text).
+
+    ``reused`` materializes them once for jobs that read them in several branches.
+    """
     parsed = parse_readings(messages(spark, folder), keep=keep)
-    return parse_event_time(parsed, strict=False) if lenient else parsed
+    out = parse_event_time(parsed, strict=False) if lenient else parsed
+    return materialize(out) if reused else out
 
 
-def graded(spark: SparkSession, folder: str, keep=("seq",), messaged: bool = True) -> DataFrame:
-    """Readings parsed leniently, graded and (by default) messaged."""
-    return graded_readings(messages(spark, folder), strict=False, keep=keep, messaged=messaged)
+def graded(spark: SparkSession, folder: str, keep=("seq",), messaged: bool = True, reused: bool = False) -> DataFrame:
+    """Readings parsed leniently, graded and (by default) messaged; see ``readings`` for ``reused``."""
+    out = graded_readings(messages(spark, folder), strict=False, keep=keep, messaged=messaged)
+    return materialize(out) if reused else out
 
 
 # DuckDB: payload text, or NULL when the bytes are not valid UTF-8 (such payloads are never JSON objects).

@@ -24,12 +24,12 @@ def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_sequence(spark: SparkSession, folder: str) -> DataFrame:
-    out = q.check_sequence(readings(spark, folder))
+    out = q.check_sequence(readings(spark, folder, reused=True))
     return out.select("seq", "machine_id", "timestamp", "prior_max", "fails_sequence")
 
 
 def check_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    out = q.check_duplicates(readings(spark, folder))
+    out = q.check_duplicates(readings(spark, folder, reused=True))
     return out.select("seq", "machine_id", "rpm", "bearing_temperature", "timestamp", "fails_duplicate")
 
 
@@ -38,16 +38,16 @@ def drop_duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return q.quality_report(q.quality_flags(readings(spark, folder)))
+    return q.quality_report(q.quality_flags(readings(spark, folder, reused=True)))
 
 
 def quality_report_by_machine_day(spark: SparkSession, folder: str) -> DataFrame:
-    flags = q.quality_flags(readings(spark, folder))
+    flags = q.quality_flags(readings(spark, folder, reused=True))
     return q.quality_report_by(flags, ["machine_id", F.to_date("timestamp").alias("event_date")])
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
-    return late_report(q.check_sequence(readings(spark, folder)))
+    return late_report(q.check_sequence(readings(spark, folder, reused=True)))
 
 
 CHECK_NULL_TIMESTAMPS_SQL = with_readings(

@@ -23,11 +23,11 @@ def machine_daily_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def level_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return seqs.level_transitions(graded(spark, folder, messaged=False))
+    return seqs.level_transitions(graded(spark, folder, messaged=False, reused=True))
 
 
 def critical_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    return seqs.critical_episodes(graded(spark, folder, messaged=False))
+    return seqs.critical_episodes(graded(spark, folder, messaged=False, reused=True))
 
 
 def machine_latest_status(spark: SparkSession, folder: str) -> DataFrame:

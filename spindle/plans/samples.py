@@ -17,7 +17,7 @@ SPEED_LIMIT = 120
 
 def _samples(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, folder, "sensor_samples", spread_rows=True)
+    return read_table(spark, folder, "sensor_samples", spread_on="sample_id")
 
 
 def clamp_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def sample_export_to_topic(spark: SparkSession, folder: str) -> DataFrame:
 def vehicle_speed_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicle records read with their own schema, kept when speed is above the limit."""
     prepare(spark)
-    parsed = parse_readings(read_table(spark, folder, "vehicle_messages", spread_rows=True), schema=VEHICLE_SCHEMA)
+    parsed = parse_readings(read_table(spark, folder, "vehicle_messages", spread_on="seq"), schema=VEHICLE_SCHEMA)
     timed = parse_event_time(parsed, strict=False)
     return threshold_filter(timed, "hiz", SPEED_LIMIT)
 

@@ -27,9 +27,14 @@ STREAM_LOG_COLUMNS = ["seq", *LOG_OUTPUT[1:]]
 
 
 def topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The readings topic as a stream of landed messages, from the earliest file."""
+    """The readings topic as a stream of landed messages, from the earliest file.
+
+    A landed file splits only at its row groups, so each micro-batch is
+    hashed on ``seq`` over the session's parallelism before parsing.
+    """
     prepare(spark)
-    return message_file_stream(spark, folder, TOPIC_TABLE, max_files_per_trigger=max_files_per_trigger)
+    stream = message_file_stream(spark, folder, TOPIC_TABLE, max_files_per_trigger=max_files_per_trigger)
+    return stream.repartition(spark.sparkContext.defaultParallelism, "seq")
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library expects.
 REQUIRED_CONF = {
@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Delete a materialized intermediate's checkpoint files once it is no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -76,3 +78,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Jobs whose plans read the same intermediate in several branches (a
+    windowed pass, a per-block summary, a duplicate-group aggregate) would
+    otherwise recompute it, JSON parsing included, once per branch. The
+    checkpoint is written to reliable storage, so losing an executor later
+    does not lose it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

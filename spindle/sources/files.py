@@ -12,18 +12,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over at least ``min_partitions`` tasks when the scan yields fewer.
+def spread(df: DataFrame, key: str | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Spread the rows over at least ``min_partitions`` tasks when the scan yields fewer.
 
     A scan splits only at Parquet row groups, so a table stored as a few
     large row groups would run every following narrow step (JSON parsing,
     grading) in a handful of tasks. A large table stored as many files
     already has enough splits and is returned unchanged, with no shuffle.
+    Rows are hashed on ``key`` (a unique or near-unique column, so no task
+    gets a hot share); without a key they are dealt round-robin, which
+    costs a local sort for deterministic retries.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, key) if key else df.repartition(target)
 
 
 def read_table(
@@ -31,15 +34,16 @@ def read_table(
     folder: str,
     name: str,
     schema: StructType | None = None,
-    spread_rows: bool = False,
+    spread_on: str | None = None,
 ) -> DataFrame:
     """Read the Parquet table ``<folder>/<name>.parquet``.
 
-    ``spread_rows`` spreads a fact table over the session's parallelism (see ``spread``).
+    ``spread_on`` names a near-unique column of a fact table; the table is then
+    spread over the session's parallelism when its scan has too few splits.
     """
     reader = spark.read if schema is None else spark.read.schema(schema)
     df = reader.parquet(table_path(folder, name))
-    return spread(df) if spread_rows else df
+    return spread(df, spread_on) if spread_on else df
 
 
 def message_file_stream(
