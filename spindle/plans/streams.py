@@ -15,6 +15,9 @@ from spindle.operators.readings import filter_alerts
 from spindle.session import prepare, work_dir
 from spindle.sources.files import message_file_stream
 from spindle.streaming.pipeline import graded_stream, log_rows, run_pipeline
+from spindle.operators.aggregates import hourly_level_counts
+from spindle.streaming.merge import KeyedMergeSink, read_merged
+from spindle.streaming.state import HOURLY_SCHEMA, STATUS_SCHEMA, status_updates
 from spindle.streaming.state import stream_sequence_check as sequence_check_stream
 from spindle.streaming.writer import BatchWriter, ConsoleBatchSink, ParquetBatchSink
 from spindle.operators.readings import parse_event_time, parse_readings
@@ -197,3 +200,35 @@ FANOUT_STREAM_SINKS_SQL = with_readings(
     """SELECT sink, seq, machine_id, rpm, bearing_temperature, "timestamp", anomaly_level, alert_message
 FROM messaged, (VALUES ('log'), ('console')) AS sinks(sink)"""
 )
+
+
+def run_keyed_merge(stream: DataFrame, root: str, name: str, keys, schema) -> DataFrame:
+    """Run an update-mode aggregation stream into a keyed, versioned table; return its latest version."""
+    table = f"{root}/{name}"
+    sink = BatchWriter(KeyedMergeSink(table, keys, schema), name=name)
+    query = (
+        stream.writeStream.queryName(name)
+        .outputMode("update")
+        .option("checkpointLocation", f"{root}/_checkpoints/{name}")
+        .foreachBatch(sink)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return read_merged(stream.sparkSession, table, schema)
+
+
+def machine_latest_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's latest reading and level, merged into the status table batch by batch."""
+    root = work_dir(spark, "latest-status")
+    graded = graded_stream(topic_stream(spark, folder), strict=False)
+    return run_keyed_merge(status_updates(graded), root, "status", ["machine_id"], STATUS_SCHEMA)
+
+
+def hourly_level_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly level counts kept current from the stream; late readings count in their own hour."""
+    root = work_dir(spark, "hourly-counts")
+    graded = graded_stream(topic_stream(spark, folder), strict=False)
+    return run_keyed_merge(hourly_level_counts(graded), root, "hourly", ["machine_id", "hour_start"], HOURLY_SCHEMA)

@@ -9,6 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+
+from spindle.operators.log_table import latest_status
 
 SEQUENCE_OUTPUT = "seq long, machine_id string, timestamp timestamp, prior_max timestamp, fails_sequence boolean"
 SEQUENCE_STATE = "max_us long"
@@ -61,3 +64,37 @@ def stream_sequence_check(readings: DataFrame) -> DataFrame:
         F.lit(False).alias("fails_sequence"),
     )
     return checked.unionByName(unkeyed)
+
+
+STATUS_SCHEMA = StructType(
+    [
+        StructField("machine_id", StringType(), True),
+        StructField("last_seq", LongType(), True),
+        StructField("rpm", IntegerType(), True),
+        StructField("bearing_temperature", IntegerType(), True),
+        StructField("timestamp", TimestampType(), True),
+        StructField("anomaly_level", StringType(), True),
+        StructField("readings", LongType(), True),
+    ]
+)
+
+
+def status_updates(graded: DataFrame) -> DataFrame:
+    """Per machine: the reading with the highest seq so far and the count of readings.
+
+    As a streaming aggregation in update mode, each micro-batch emits the
+    current row of every machine it touched; state holds one row per machine.
+    """
+    return latest_status(graded)
+
+
+HOURLY_SCHEMA = StructType(
+    [
+        StructField("machine_id", StringType(), True),
+        StructField("hour_start", TimestampType(), True),
+        StructField("readings", LongType(), True),
+        StructField("normal_count", LongType(), True),
+        StructField("warning_count", LongType(), True),
+        StructField("critical_count", LongType(), True),
+    ]
+)

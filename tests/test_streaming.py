@@ -187,3 +187,36 @@ def test_quarantine_routes_invalid_rows_with_raw_payload(spark, tmp_path):
     assert reasons[8][0] == "timestamp_null"
     assert reasons[9][0] == "machine_id_too_long"
     assert log.filter(F.col("machine_id").isNull() | F.col("timestamp").isNull()).count() == 0
+
+
+def test_status_table_merged_per_batch_equals_batch_result(spark, tmp_path):
+    from spindle.operators.log_table import latest_status
+    from spindle.schemas import MESSAGE_SCHEMA
+    from spindle.streaming.merge import KeyedMergeSink, read_merged
+    from spindle.streaming.state import STATUS_SCHEMA, status_updates
+
+    rows = build_messages()
+    topic, table, cp = str(tmp_path / "topic"), str(tmp_path / "status"), str(tmp_path / "cp")
+    land(topic, rows, 4)
+    crashed = []
+
+    def crash_once(batch, batch_id, count):
+        if batch_id == 2 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("simulated crash after the merge, before the commit")
+
+    def run(hook=None):
+        graded = graded_stream(message_file_stream(spark, topic, max_files_per_trigger=1), strict=False)
+        sink = BatchWriter(KeyedMergeSink(table, ["machine_id"], STATUS_SCHEMA), on_written=hook)
+        q = status_updates(graded).writeStream.outputMode("update").option("checkpointLocation", cp).foreachBatch(sink).trigger(availableNow=True).start()
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+
+    with pytest.raises(Exception):
+        run(crash_once)
+    run()
+    got = read_merged(spark, table, STATUS_SCHEMA)
+    expected = latest_status(graded_readings(spark.createDataFrame(rows, MESSAGE_SCHEMA), strict=False))
+    assert crashed == [2]
+    assert _same(got, expected.select(*STATUS_SCHEMA.fieldNames()))
