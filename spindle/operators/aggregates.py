@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative rank error of percentile sketches (1 / accuracy).
-DEFAULT_PERCENTILE_ACCURACY = 10_000
+# Percentile sketch accuracy: rank error at most 1 / accuracy of a group's rows
+# (0.1%, ten times inside a 1% requirement), with per-group buffers kept small.
+DEFAULT_PERCENTILE_ACCURACY = 1_000
 # Relative standard deviation of the distinct-count sketch.
 DEFAULT_DISTINCT_RSD = 0.01
 

@@ -58,18 +58,44 @@ def log_stream_job(
     strict: bool,
     sinks=("log", "console"),
     retries: int = 0,
+    on_written=None,
 ) -> None:
-    """Grade the stream and fan it out to the named sinks ('log' and/or 'console')."""
+    """Grade the stream and fan it out to the named sinks ('log' and/or 'console').
+
+    Every sink writes each micro-batch into its own batch folder, so a run
+    restarted on the same ``root`` resumes from the checkpoint and a replayed
+    batch replaces its earlier write.
+    """
     graded = log_rows(graded_stream(stream, strict=strict))
     writers = {}
     for name in sinks:
         if name == "console":
             writers[name] = BatchWriter(ConsoleBatchSink(100, False, copy_to=f"{root}/{name}"), name=name)
         else:
-            writers[name] = BatchWriter(ParquetBatchSink(f"{root}/{name}"), retries=retries, name=name)
+            writers[name] = BatchWriter(ParquetBatchSink(f"{root}/{name}"), retries=retries, on_written=on_written, name=name)
     run_pipeline(graded, writers, f"{root}/_checkpoints")
 
 
+def landed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Landed topic files (any names) as a stream, spread over the session's parallelism."""
+    prepare(spark)
+    stream = message_file_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    return stream.repartition(spark.sparkContext.defaultParallelism, "seq")
+
+
+def log_output(spark: SparkSession, root: str) -> DataFrame:
+    """The log written by ``log_stream_job`` under ``root``."""
+    return _read(spark, f"{root}/log")
+
+
+def sequence_stream_job(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+    """Run the stateful sequence check over ``stream`` into ``root``; return all rows so far."""
+    parsed = parse_event_time(parse_readings(stream), strict=False)
+    out = f"{root}/sequence"
+    run_pipeline(sequence_check_stream(parsed), {"sequence": BatchWriter(ParquetBatchSink(out), name="sequence")}, f"{root}/_checkpoints")
+    return _read(spark, out).select("seq", "machine_id", "timestamp", "prior_max", "fails_sequence")
+
+
 def telemetry_stream_to_log(spark: SparkSession, folder: str) -> DataFrame:
     """The original stream: strict times, every row to the log and the console.
 
