@@ -24,17 +24,30 @@ def stream_sequence_check(readings: DataFrame) -> DataFrame:
     checkpointed state store. Each machine's rows of one micro-batch are
     ordered by ``seq`` inside the group function; a micro-batch is bounded by
     the source's per-trigger cap. Rows with a NULL machine never fail and
-    bypass the state. The group function is defined here so that it is
-    shipped to the Python workers by value.
+    keep no state. The group function is defined here so that it is shipped
+    to the Python workers by value.
     """
     def _sequence_group(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         """One machine's rows of one micro-batch, against its latest event time so far.
 
         Times are handled as epoch microseconds (exact in float64 for this era),
         with NaN for NULL; the state holds the largest time seen, as a long.
+        Rows without a machine form their own group, which never fails and
+        keeps no state.
         """
         batch = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable").reset_index(drop=True)
         ts = pd.to_datetime(batch["timestamp"])
+        if key[0] is None:
+            yield pd.DataFrame(
+                {
+                    "seq": batch["seq"].astype("int64"),
+                    "machine_id": batch["machine_id"],
+                    "timestamp": ts,
+                    "prior_max": pd.Series(pd.NaT, index=batch.index, dtype="datetime64[ns]"),
+                    "fails_sequence": False,
+                }
+            )
+            return
         us = ts.astype("datetime64[us]").astype("int64").astype("float64").where(ts.notna())
         prior = float(state.get[0]) if state.exists else np.nan
         before = np.fmax(us.cummax().ffill().shift(1), prior)
@@ -52,18 +65,11 @@ def stream_sequence_check(readings: DataFrame) -> DataFrame:
             }
         )
 
-    keyed = readings.filter(F.col("machine_id").isNotNull()).select("seq", "machine_id", "timestamp")
-    checked = keyed.groupBy("machine_id").applyInPandasWithState(
-        _sequence_group, SEQUENCE_OUTPUT, SEQUENCE_STATE, "append", GroupStateTimeout.NoTimeout
+    return (
+        readings.select("seq", "machine_id", "timestamp")
+        .groupBy("machine_id")
+        .applyInPandasWithState(_sequence_group, SEQUENCE_OUTPUT, SEQUENCE_STATE, "append", GroupStateTimeout.NoTimeout)
     )
-    unkeyed = readings.filter(F.col("machine_id").isNull()).select(
-        "seq",
-        "machine_id",
-        "timestamp",
-        F.lit(None).cast("timestamp").alias("prior_max"),
-        F.lit(False).alias("fails_sequence"),
-    )
-    return checked.unionByName(unkeyed)
 
 
 STATUS_SCHEMA = StructType(
@@ -98,3 +104,20 @@ HOURLY_SCHEMA = StructType(
         StructField("critical_count", LongType(), True),
     ]
 )
+
+
+def stream_drop_duplicates(readings: DataFrame, within: str = "2 days", keys=("machine_id", "rpm", "bearing_temperature", "timestamp")) -> DataFrame:
+    """Drop repeats of a reading on a stream, remembering readings for ``within`` of event time.
+
+    State holds each distinct reading until the watermark passes it, so it
+    stays bounded; a repeat that arrives later than ``within`` behind the
+    newest event time, or whose reading is older than the watermark, is not
+    recognised (late readings older than the watermark are dropped by the
+    watermark itself). Copies are identical in every reading field; which
+    copy's ``seq`` survives a micro-batch that holds several is unspecified.
+    Readings without an event time cannot be watermarked and pass unchanged,
+    through a second branch over the same micro-batch.
+    """
+    timed = readings.filter(F.col("timestamp").isNotNull())
+    deduped = timed.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(list(keys))
+    return deduped.unionByName(readings.filter(F.col("timestamp").isNull()))
