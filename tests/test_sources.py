@@ -1,7 +1,5 @@
 """Connector options, progress metrics and the watermarked stream de-duplication."""
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from spindle.sources.kafka import kafka_publish_options, kafka_source_options
@@ -12,7 +10,6 @@ from spindle.streaming.writer import BatchWriter, ParquetBatchSink
 from spindle.operators.readings import parse_event_time, parse_readings
 from tests.test_streaming import build_messages, land
 
-
 def test_kafka_source_defaults_tolerate_loss_from_latest():
     opts = kafka_source_options("broker:9092", "sensor_telemetry")
     assert opts == {
@@ -24,12 +21,10 @@ def test_kafka_source_defaults_tolerate_loss_from_latest():
     capped = kafka_source_options("b:1", "t", starting="earliest", fail_on_loss=True, max_per_trigger=500)
     assert capped["maxOffsetsPerTrigger"] == "500" and capped["failOnDataLoss"] == "true"
 
-
 def test_kafka_publish_acks_all_and_three_retries():
     opts = kafka_publish_options("broker:9092", "sensor_telemetry")
     assert opts["kafka.acks"] == "all" and opts["kafka.retries"] == "3" and opts["topic"] == "sensor_telemetry"
 
-
 def test_progress_metrics_and_stream_dedupe(spark, tmp_path):
     rows = build_messages()
     topic = str(tmp_path / "topic")
