@@ -123,10 +123,8 @@ def quality_report(flags: DataFrame) -> DataFrame:
 def quality_report_by(flags: DataFrame, groups: Sequence) -> DataFrame:
     """The scorecard per group (NULL forms its own group)."""
     agg = flags.groupBy(*groups).agg(*_score_aggs("records"))
-    names = [g if isinstance(g, str) else None for g in groups]
-    group_cols = [n for n in names if n] if all(names) else agg.columns[: len(groups)]
     return agg.select(
-        *group_cols,
+        *agg.columns[: len(groups)],
         "records",
         *[f"q{i}_failures" for i in range(1, 6)],
         "passing",

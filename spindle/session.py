@@ -26,6 +26,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Delete a materialized intermediate's checkpoint files once it is no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keep per-key stream state off the JVM heap, checkpointed as incremental changelogs.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
