@@ -11,42 +11,51 @@ from spindle.plans.common import readings, with_readings
 
 
 def check_null_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag readings whose event time is missing or malformed."""
     return q.check_null_timestamps(readings(spark, folder)).select("seq", "timestamp", "fails_null_timestamp")
 
 
 def check_null_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag readings missing a machine id, speed or bearing temperature."""
     out = q.check_null_values(readings(spark, folder))
     return out.select("seq", "machine_id", "rpm", "bearing_temperature", "fails_null_values")
 
 
 def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag readings with speed outside 0..5000 or temperature outside 55..120."""
     return q.check_ranges(readings(spark, folder)).select("seq", "rpm", "bearing_temperature", "fails_range")
 
 
 def check_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag readings older than an earlier arrival of the same machine, with that machine's prior maximum time."""
     out = q.check_sequence(readings(spark, folder, reused=True))
     return out.select("seq", "machine_id", "timestamp", "prior_max", "fails_sequence")
 
 
 def check_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag repeats of a reading; the first arrival of each reading passes."""
     out = q.check_duplicates(readings(spark, folder, reused=True))
     return out.select("seq", "machine_id", "rpm", "bearing_temperature", "timestamp", "fails_duplicate")
 
 
 def drop_duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct reading, carrying its first arrival."""
     return q.drop_duplicate_readings(readings(spark, folder))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The one-row quality scorecard of the whole topic."""
     return q.quality_report(q.quality_flags(readings(spark, folder, reused=True)))
 
 
 def quality_report_by_machine_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality scorecard per machine and event day, flags computed over the whole topic."""
     flags = q.quality_flags(readings(spark, folder, reused=True))
     return q.quality_report_by(flags, ["machine_id", F.to_date("timestamp").alias("event_date")])
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine: how many readings arrived out of event-time order, and the worst lateness."""
     return late_report(q.check_sequence(readings(spark, folder, reused=True)))
 
 

@@ -11,46 +11,57 @@ from spindle.plans.common import graded, messages, readings, with_readings
 
 
 def machine_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's readings counted by level."""
     return agg.machine_alert_summary(graded(spark, folder, messaged=False))
 
 
 def hourly_level_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings per machine, event hour and level, for the monitoring dashboard."""
     return agg.hourly_level_counts(graded(spark, folder, messaged=False))
 
 
 def machine_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine and event day: readings, mean and peak metrics, warnings and criticals."""
     return agg.machine_daily_report(graded(spark, folder, messaged=False))
 
 
 def level_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings at which a machine's level changes from its previous reading."""
     return seqs.level_transitions(graded(spark, folder, messaged=False, reused=True))
 
 
 def critical_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's runs of consecutive CRITICAL readings, as maintenance incidents."""
     return seqs.critical_episodes(graded(spark, folder, messaged=False, reused=True))
 
 
 def machine_latest_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's most recently arrived reading and level (batch form)."""
     return latest_status(graded(spark, folder, messaged=False))
 
 
 def approx_rpm_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched median, 95th and 99th percentile speed per machine."""
     return agg.approx_rpm_quantiles(readings(spark, folder, lenient=False))
 
 
 def approx_distinct_machines_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched number of distinct machines reporting per event day."""
     return agg.approx_distinct_machines_per_day(readings(spark, folder))
 
 
 def approx_ingest_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched median and 99th percentile event-to-broker delay per topic partition."""
     return agg.approx_ingest_latency_quantiles(readings(spark, folder, keep=("seq", "kafka_partition", "kafka_timestamp")))
 
 
 def replayed_message_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads that arrived more than once, with copies, seq range and partitions."""
     return agg.replayed_message_report(messages(spark, folder))
 
 
 def offset_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Offset ranges missing from each topic partition."""
     return seqs.offset_gap_report(messages(spark, folder))
 
 

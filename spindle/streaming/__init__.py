@@ -1,15 +1,21 @@
-"""Structured Streaming jobs: micro-batch writers, fan-out to sinks, state."""
+"""Structured Streaming jobs: micro-batch writers, fan-out to sinks, state, merged tables."""
 
-from spindle.streaming.pipeline import graded_stream, run_pipeline, start_sink
-from spindle.streaming.state import stream_sequence_check
+from spindle.streaming.merge import KeyedMergeSink, read_merged
+from spindle.streaming.pipeline import graded_stream, progress_metrics, run_pipeline, start_sink
+from spindle.streaming.state import status_updates, stream_drop_duplicates, stream_sequence_check
 from spindle.streaming.writer import BatchWriter, ConsoleBatchSink, ParquetBatchSink
 
 __all__ = [
     "BatchWriter",
     "ConsoleBatchSink",
+    "KeyedMergeSink",
     "ParquetBatchSink",
     "graded_stream",
+    "progress_metrics",
+    "read_merged",
     "run_pipeline",
     "start_sink",
+    "status_updates",
+    "stream_drop_duplicates",
     "stream_sequence_check",
 ]

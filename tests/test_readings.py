@@ -195,3 +195,31 @@ def test_bounds_are_parameters(spark):
     r = ops.clamp_readings(df, Bounds(rpm=(20, 30), bearing_temperature=(0, 5))).collect()[0]
     assert (r.rpm, r.bearing_temperature) == (20, 5)
     assert not math.isnan(r.rpm)
+
+
+def test_log_layout_rerun_replaces_output(spark, tmp_path):
+    import os
+
+    from spindle.operators.log_table import read_log_table, write_log_table
+
+    rows = [
+        (i, i + 1, f"M-{i % 3}", 3000 + i, 80 + i % 15, dt.datetime(2026, 3, 2 + i % 3, i % 24), dt.datetime(2026, 3, 30),
+         "x", dt.date(2026, 3, 2 + i % 3), ["NORMAL", "WARNING", "CRITICAL"][i % 3])
+        for i in range(60)
+    ]
+    rows.append((99, 100, None, None, None, None, dt.datetime(2026, 3, 30), "✅ NORMAL", None, "NORMAL"))
+    schema = "seq long, id long, machine_id string, rpm int, bearing_temperature int, timestamp timestamp, processed_at timestamp, alert_message string, event_date date, anomaly_level string"
+    df = spark.createDataFrame(rows, schema)
+    path = str(tmp_path / "log")
+    write_log_table(df, path)
+    write_log_table(df, path)
+    back = read_log_table(spark, path)
+    assert back.count() == len(rows)
+    days = sorted(d for d in os.listdir(path) if d.startswith("event_date="))
+    assert days == [
+        "event_date=2026-03-02",
+        "event_date=2026-03-03",
+        "event_date=2026-03-04",
+        "event_date=__HIVE_DEFAULT_PARTITION__",
+    ]
+    assert os.path.isdir(os.path.join(path, "event_date=2026-03-02", "anomaly_level=NORMAL"))
