@@ -1,7 +1,7 @@
 """Parameters of the grading rules, alert texts, bounds and the load model.
 
-Every default equals the value the original telemetry job used, so a job
-built from these operators grades and messages readings exactly as it did.
+The defaults are the fleet's standard limits, alert texts and bounds; every
+operator takes them as parameters, so a site with other limits passes its own.
 """
 
 from __future__ import annotations

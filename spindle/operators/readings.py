@@ -62,8 +62,8 @@ def parse_readings(
 def parse_event_time(df: DataFrame, col: str = "timestamp", fmt: str = WIRE_TIME_FORMAT, strict: bool = True) -> DataFrame:
     """Replace the time string with a timestamp.
 
-    Strict mode fails the job on a malformed non-null string, as the original
-    stream does; lenient mode gives NULL for it instead.
+    Strict mode fails the job on a malformed non-null string, so bad input
+    stops the log rather than entering it; lenient mode gives NULL instead.
     """
     return df.withColumn(col, event_time(col, strict=strict, fmt=fmt))
 

@@ -1,4 +1,4 @@
-"""Table loading shared by the jobs, and the reference SQL the tests compare with.
+"""Table loading shared by the jobs, and the SQL statements the tests compare them with.
 
 The ``*_SQL`` constants state, in DuckDB SQL over views named after the
 tables, what a job returns. They are independent statements of the rules

@@ -97,7 +97,7 @@ def sequence_stream_job(spark: SparkSession, stream: DataFrame, root: str) -> Da
 
 
 def telemetry_stream_to_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The original stream: strict times, every row to the log and the console.
+    """The log stream in strict mode: strict times, every row to the log and the console.
 
     A malformed time string fails the stream with a time-parse error, which
     this call raises after stopping both queries.
