@@ -17,9 +17,9 @@ from spindle.sources.files import message_file_stream
 from spindle.streaming.pipeline import graded_stream, log_rows, run_pipeline
 from spindle.operators.aggregates import hourly_level_counts
 from spindle.streaming.merge import KeyedMergeSink, read_merged
-from spindle.streaming.state import HOURLY_SCHEMA, STATUS_SCHEMA, status_updates
+from spindle.streaming.state import STATUS_SCHEMA, status_updates
 from spindle.streaming.state import stream_sequence_check as sequence_check_stream
-from spindle.streaming.writer import BatchWriter, ConsoleBatchSink, ParquetBatchSink
+from spindle.streaming.writer import BatchWriter, ConsoleBatchSink, ParquetBatchSink, PartialAggregateSink, sum_partials
 from spindle.operators.readings import parse_event_time, parse_readings
 from spindle.plans.common import with_readings
 
@@ -254,7 +254,13 @@ def machine_latest_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_level_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly level counts kept current from the stream; late readings count in their own hour."""
+    """Hourly level counts kept current from the stream; late readings count in their own hour.
+
+    Each micro-batch writes its own partial counts; the report sums them.
+    """
     root = work_dir(spark, "hourly-counts")
     graded = graded_stream(topic_stream(spark, folder), strict=False)
-    return run_keyed_merge(hourly_level_counts(graded), root, "hourly", ["machine_id", "hour_start"], HOURLY_SCHEMA)
+    sink = BatchWriter(PartialAggregateSink(f"{root}/hourly", hourly_level_counts), name="hourly")
+    run_pipeline(graded, {"hourly": sink}, f"{root}/_checkpoints")
+    measures = ["readings", "normal_count", "warning_count", "critical_count"]
+    return sum_partials(spark, f"{root}/hourly", ["machine_id", "hour_start"], measures)

@@ -3,13 +3,14 @@
 from spindle.streaming.merge import KeyedMergeSink, read_merged
 from spindle.streaming.pipeline import graded_stream, progress_metrics, run_pipeline, start_sink
 from spindle.streaming.state import status_updates, stream_drop_duplicates, stream_sequence_check
-from spindle.streaming.writer import BatchWriter, ConsoleBatchSink, ParquetBatchSink
+from spindle.streaming.writer import BatchWriter, ConsoleBatchSink, ParquetBatchSink, PartialAggregateSink, sum_partials
 
 __all__ = [
     "BatchWriter",
     "ConsoleBatchSink",
     "KeyedMergeSink",
     "ParquetBatchSink",
+    "PartialAggregateSink",
     "graded_stream",
     "progress_metrics",
     "read_merged",
@@ -18,4 +19,5 @@ __all__ = [
     "status_updates",
     "stream_drop_duplicates",
     "stream_sequence_check",
+    "sum_partials",
 ]

@@ -6,6 +6,11 @@ into a table stored as versions (``<root>/version=<batch id>``): version b is
 version b' (the latest before b) with the batch's keys replaced or inserted.
 A batch replayed after a crash rebuilds the same version from the same
 inputs, so the table stays exact. Readers take the latest version.
+
+Each merge rewrites the table, so this suits tables bounded by the number of
+keys that stay small (one row per machine). Additive measures over a growing
+key space (hourly counts) are better kept as per-batch partials
+(``writer.PartialAggregateSink``).
 """
 
 from __future__ import annotations

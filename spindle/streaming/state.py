@@ -94,18 +94,6 @@ def status_updates(graded: DataFrame) -> DataFrame:
     return latest_status(graded)
 
 
-HOURLY_SCHEMA = StructType(
-    [
-        StructField("machine_id", StringType(), True),
-        StructField("hour_start", TimestampType(), True),
-        StructField("readings", LongType(), True),
-        StructField("normal_count", LongType(), True),
-        StructField("warning_count", LongType(), True),
-        StructField("critical_count", LongType(), True),
-    ]
-)
-
-
 def stream_drop_duplicates(readings: DataFrame, within: str = "2 days", keys=("machine_id", "rpm", "bearing_temperature", "timestamp")) -> DataFrame:
     """Drop repeats of a reading on a stream, remembering readings for ``within`` of event time.
 

@@ -220,3 +220,33 @@ def test_status_table_merged_per_batch_equals_batch_result(spark, tmp_path):
     expected = latest_status(graded_readings(spark.createDataFrame(rows, MESSAGE_SCHEMA), strict=False))
     assert crashed == [2]
     assert _same(got, expected.select(*STATUS_SCHEMA.fieldNames()))
+
+
+def test_hourly_partials_summed_equal_batch_counts_after_replay(spark, tmp_path):
+    from spindle.operators.aggregates import hourly_level_counts
+    from spindle.schemas import MESSAGE_SCHEMA
+    from spindle.streaming.writer import PartialAggregateSink, sum_partials
+
+    rows = build_messages()
+    topic, out, cp = str(tmp_path / "topic"), str(tmp_path / "hourly"), str(tmp_path / "cp")
+    land(topic, rows, 4)
+    crashed = []
+
+    def crash_once(batch, batch_id, count):
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("simulated crash after the write, before the commit")
+
+    def run(hook=None):
+        graded = graded_stream(message_file_stream(spark, topic, max_files_per_trigger=1), strict=False)
+        sink = BatchWriter(PartialAggregateSink(out, hourly_level_counts), on_written=hook)
+        run_pipeline(graded, {"hourly": sink}, cp)
+
+    with pytest.raises(Exception):
+        run(crash_once)
+    run()
+    measures = ["readings", "normal_count", "warning_count", "critical_count"]
+    got = sum_partials(spark, out, ["machine_id", "hour_start"], measures)
+    expected = hourly_level_counts(graded_readings(spark.createDataFrame(rows, MESSAGE_SCHEMA), strict=False))
+    assert crashed == [1]
+    assert _same(got.select("machine_id", "hour_start", *measures), expected.select("machine_id", "hour_start", *measures))
