@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from spindle.operators.log_table import latest_status
 
-SEQUENCE_OUTPUT = "seq long, machine_id string, timestamp timestamp, prior_max timestamp, fails_sequence boolean"
+SEQUENCE_OUTPUT = "seq long, machine_id string, ts_us long, prior_us double, fails_sequence boolean"
 SEQUENCE_STATE = "max_us long"
 
 
@@ -24,52 +24,52 @@ def stream_sequence_check(readings: DataFrame) -> DataFrame:
     checkpointed state store. Each machine's rows of one micro-batch are
     ordered by ``seq`` inside the group function; a micro-batch is bounded by
     the source's per-trigger cap. Rows with a NULL machine never fail and
-    keep no state. The group function is defined here so that it is shipped
-    to the Python workers by value.
+    keep no state. Times cross into Python as epoch microseconds, which
+    avoids per-group timestamp conversion. The group function is defined
+    here so that it is shipped to the Python workers by value.
     """
+
     def _sequence_group(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         """One machine's rows of one micro-batch, against its latest event time so far.
 
-        Times are handled as epoch microseconds (exact in float64 for this era),
-        with NaN for NULL; the state holds the largest time seen, as a long.
-        Rows without a machine form their own group, which never fails and
-        keeps no state.
+        Times are epoch microseconds (exact in float64 for this era), NaN for
+        NULL; the state holds the largest time seen, as a long. Rows without a
+        machine form their own group, which never fails and keeps no state.
         """
         batch = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable").reset_index(drop=True)
-        ts = pd.to_datetime(batch["timestamp"])
+        us = pd.to_numeric(batch["ts_us"], errors="coerce").astype("float64")
         if key[0] is None:
-            yield pd.DataFrame(
-                {
-                    "seq": batch["seq"].astype("int64"),
-                    "machine_id": batch["machine_id"],
-                    "timestamp": ts,
-                    "prior_max": pd.Series(pd.NaT, index=batch.index, dtype="datetime64[ns]"),
-                    "fails_sequence": False,
-                }
-            )
-            return
-        us = ts.astype("datetime64[us]").astype("int64").astype("float64").where(ts.notna())
-        prior = float(state.get[0]) if state.exists else np.nan
-        before = np.fmax(us.cummax().ffill().shift(1), prior)
-        fails = (us < before).fillna(False).astype(bool)
-        latest = np.fmax(us.max(), prior)
-        if not np.isnan(latest):
-            state.update((int(latest),))
+            before = pd.Series(np.nan, index=batch.index)
+            fails = pd.Series(False, index=batch.index)
+        else:
+            prior = float(state.get[0]) if state.exists else np.nan
+            before = np.fmax(us.cummax().ffill().shift(1), prior)
+            fails = (us < before).fillna(False).astype(bool)
+            latest = np.fmax(us.max(), prior)
+            if not np.isnan(latest):
+                state.update((int(latest),))
         yield pd.DataFrame(
             {
                 "seq": batch["seq"].astype("int64"),
                 "machine_id": batch["machine_id"],
-                "timestamp": ts,
-                "prior_max": pd.to_datetime(before, unit="us"),
+                "ts_us": batch["ts_us"],
+                "prior_us": before,
                 "fails_sequence": fails,
             }
         )
 
-    return (
-        readings.select("seq", "machine_id", "timestamp")
+    checked = (
+        readings.select("seq", "machine_id", F.unix_micros("timestamp").alias("ts_us"))
         .groupBy("machine_id")
         .applyInPandasWithState(_sequence_group, SEQUENCE_OUTPUT, SEQUENCE_STATE, "append", GroupStateTimeout.NoTimeout)
     )
+    return checked.select(
+        "seq",
+        "machine_id",
+        F.timestamp_micros("ts_us").alias("timestamp"),
+        F.timestamp_micros(F.col("prior_us").cast("long")).alias("prior_max"),
+        "fails_sequence",
+    )
 
 
 STATUS_SCHEMA = StructType(
