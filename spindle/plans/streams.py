@@ -10,18 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindle.operators.aggregates import hourly_level_counts
 from spindle.operators.log_table import violation_tests, violations_column
-from spindle.operators.readings import filter_alerts
+from spindle.operators.readings import filter_alerts, parse_event_time, parse_readings
+from spindle.plans.common import with_readings
 from spindle.session import prepare, work_dir
 from spindle.sources.files import message_file_stream
-from spindle.streaming.pipeline import graded_stream, log_rows, run_pipeline
-from spindle.operators.aggregates import hourly_level_counts
 from spindle.streaming.merge import KeyedMergeSink, read_merged
+from spindle.streaming.pipeline import graded_stream, log_rows, run_pipeline
 from spindle.streaming.state import STATUS_SCHEMA, status_updates
 from spindle.streaming.state import stream_sequence_check as sequence_check_stream
 from spindle.streaming.writer import BatchWriter, ConsoleBatchSink, ParquetBatchSink, PartialAggregateSink, sum_partials
-from spindle.operators.readings import parse_event_time, parse_readings
-from spindle.plans.common import with_readings
 
 TOPIC_TABLE = "sensor_messages.parquet"
 
@@ -29,6 +28,12 @@ LOG_OUTPUT = ["id", "machine_id", "rpm", "bearing_temperature", "timestamp", "pr
 STREAM_LOG_COLUMNS = ["seq", *LOG_OUTPUT[1:]]
 
 
+def replay_log_columns() -> list:
+    """Columns of the replay-safe writer's log: each message with the batch that wrote it."""
+    batch_id = F.col("batch_id").cast("long").alias("batch_id")
+    return ["seq", batch_id, "machine_id", "rpm", "bearing_temperature", "timestamp", "anomaly_level", "alert_message"]
+
+
 def topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The readings topic as a stream of landed messages, from the earliest file.
 
@@ -119,7 +124,7 @@ def idempotent_batch_writer(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "idempotent-writer")
     log_stream_job(spark, topic_stream(spark, folder), root, strict=False, sinks=("log",), retries=3)
     out = _read(spark, f"{root}/log")
-    return out.select("seq", F.col("batch_id").cast("long"), *STREAM_LOG_COLUMNS[1:4], "timestamp", "anomaly_level", "alert_message")
+    return out.select(*replay_log_columns())
 
 
 def fanout_stream_sinks(spark: SparkSession, folder: str) -> DataFrame:
