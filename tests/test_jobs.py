@@ -124,9 +124,9 @@ def test_sample_export_round_trip(spark, folder):
             assert doc.get(metric) is None or lo <= doc[metric] <= hi
 
 
-@pytest.fixture(scope="module")
-def small(data_root):
-    return f"{data_root}/sf0.001"
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def small(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 def test_read_message_stream(spark, small):
