@@ -70,7 +70,8 @@ def check_duplicates(df: DataFrame, keys: Sequence[str] = READING_FIELDS, order:
     firsts = firsts.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_first")
     cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
     joined = df.join(firsts, cond, "left")
-    return joined.withColumn("fails_duplicate", F.col(order) != F.col("_first")).drop(
+    repeat = F.coalesce(F.col(order) != F.col("_first"), F.lit(False))
+    return joined.withColumn("fails_duplicate", repeat).drop(
         "_first", *[f"_k_{k}" for k in keys]
     )
 

@@ -62,12 +62,25 @@ class KeyedMergeSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         updates = batch.select(*self.schema.fieldNames())
-        previous = latest_version(spark, self.root, self.schema, before=batch_id)
-        if previous is None:
+        current = self._previous(spark, batch_id)
+        if current is None:
             merged = updates
         else:
-            current = spark.read.schema(self.schema).parquet(f"{self.root}/version={previous}")
             changed = updates.select(*[F.col(k).alias(f"_u_{k}") for k in self.keys])
             cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_u_{k}")) for k in self.keys])
             merged = current.join(changed, cond, "left_anti").unionByName(updates)
         merged.write.mode("overwrite").parquet(f"{self.root}/version={batch_id}")
+
+    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The version before ``batch_id``: usually ``batch_id - 1``, read directly.
+
+        Spark commits batch b-1 before it runs batch b, so that folder, when
+        present, is complete. It is absent when batch b-1 was empty (nothing
+        was written); only then are the version folders scanned.
+        """
+        reader = spark.read.schema(self.schema)
+        try:
+            return reader.parquet(f"{self.root}/version={batch_id - 1}")
+        except AnalysisException:
+            previous = latest_version(spark, self.root, self.schema, before=batch_id)
+            return None if previous is None else reader.parquet(f"{self.root}/version={previous}")
