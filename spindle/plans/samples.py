@@ -10,10 +10,14 @@ from spindle.operators.readings import clamp_readings, parse_event_time, parse_r
 from spindle.schemas import VEHICLE_SCHEMA
 from spindle.session import prepare
 from spindle.sources.files import read_table
+from spindle.sources.kafka import kafka_publish
 
 # Vehicles faster than this (km/h) are kept by the speed filter.
 SPEED_LIMIT = 120
 
+# Topic the readings are published to.
+READINGS_TOPIC = "sensor_telemetry"
+
 
 def _samples(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
@@ -39,9 +43,21 @@ def export_messages(samples: DataFrame) -> DataFrame:
     )
 
 
-def sample_export_to_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages the export publishes to the readings topic (see ``sources.kafka_publish``)."""
-    return export_messages(_samples(spark, folder))
+def sample_export_to_topic(
+    spark: SparkSession,
+    folder: str,
+    servers: str | None = None,
+    topic: str = READINGS_TOPIC,
+) -> DataFrame:
+    """Gateway samples as keyed reading messages, published to the readings topic when a broker is given.
+
+    Publishing asks for acknowledgement from all replicas and retries a
+    failed send 3 times. Without ``servers`` the messages are returned only.
+    """
+    messages = export_messages(_samples(spark, folder))
+    if servers:
+        kafka_publish(messages, servers, topic, acks="all", retries=3, key="key", value="value")
+    return messages
 
 
 def vehicle_speed_filter(spark: SparkSession, folder: str) -> DataFrame:
