@@ -16,6 +16,7 @@ from spindle.operators.readings import filter_alerts, parse_event_time, parse_re
 from spindle.plans.common import with_readings
 from spindle.session import prepare, work_dir
 from spindle.sources.files import message_file_stream
+from spindle.sources.kafka import kafka_source
 from spindle.streaming.merge import KeyedMergeSink, read_merged
 from spindle.streaming.pipeline import graded_stream, log_rows, run_pipeline
 from spindle.streaming.state import STATUS_SCHEMA, status_updates
@@ -23,6 +24,7 @@ from spindle.streaming.state import stream_sequence_check as sequence_check_stre
 from spindle.streaming.writer import BatchWriter, ConsoleBatchSink, ParquetBatchSink, PartialAggregateSink, sum_partials
 
 TOPIC_TABLE = "sensor_messages.parquet"
+READINGS_TOPIC = "sensor_telemetry"
 
 LOG_OUTPUT = ["id", "machine_id", "rpm", "bearing_temperature", "timestamp", "processed_at", "anomaly_level", "alert_message"]
 STREAM_LOG_COLUMNS = ["seq", *LOG_OUTPUT[1:]]
@@ -34,13 +36,26 @@ def replay_log_columns() -> list:
     return ["seq", batch_id, "machine_id", "rpm", "bearing_temperature", "timestamp", "anomaly_level", "alert_message"]
 
 
-def topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The readings topic as a stream of landed messages, from the earliest file.
-
-    A landed file splits only at its row groups, so each micro-batch is
-    hashed on ``seq`` over the session's parallelism before parsing.
+def topic_stream(
+    spark: SparkSession,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    servers: str | None = None,
+    topic: str = READINGS_TOPIC,
+    max_per_trigger: int | None = None,
+) -> DataFrame:
+    """The readings topic as a stream, from the earliest message.
+
+    With ``servers`` the topic is read from Kafka (lost offsets tolerated,
+    ``max_per_trigger`` messages per micro-batch at most); the Kafka source
+    has no ``seq``, so arrival order there is (partition, offset). Otherwise
+    the landed topic table in ``folder`` is read; a landed file splits only at
+    its row groups, so each micro-batch is hashed on ``seq`` over the
+    session's parallelism before parsing.
     """
     prepare(spark)
+    if servers:
+        return kafka_source(spark, servers, topic, starting="earliest", fail_on_loss=False, max_per_trigger=max_per_trigger)
     stream = message_file_stream(spark, folder, TOPIC_TABLE, max_files_per_trigger=max_files_per_trigger)
     return stream.repartition(spark.sparkContext.defaultParallelism, "seq")
 
