@@ -47,8 +47,8 @@ def topic_stream(
     """The readings topic as a stream, from the earliest message.
 
     With ``servers`` the topic is read from Kafka (lost offsets tolerated,
-    ``max_per_trigger`` messages per micro-batch at most); the Kafka source
-    has no ``seq``, so arrival order there is (partition, offset). Otherwise
+    ``max_per_trigger`` messages per micro-batch at most), with ``seq``
+    derived from partition and offset. Otherwise
     the landed topic table in ``folder`` is read; a landed file splits only at
     its row groups, so each micro-batch is hashed on ``seq`` over the
     session's parallelism before parsing.

@@ -43,3 +43,15 @@ def test_progress_metrics_and_stream_dedupe(spark, tmp_path):
     assert progress.count() >= 3
     # Two branches (timed and untimed readings) each read every micro-batch.
     assert progress.agg(F.sum("rows")).first()[0] == 2 * len(rows)
+
+
+def test_kafka_seq_is_unique_and_follows_offsets(spark):
+    from spindle.sources.kafka import kafka_seq
+
+    rows = [(p, o) for p in (0, 1, 7) for o in (0, 1, 5, 2**40)]
+    df = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long").withColumn("seq", kafka_seq())
+    got = df.collect()
+    assert len({r.seq for r in got}) == len(rows)
+    for p in (0, 1, 7):
+        seqs = [r.seq for r in sorted((r for r in got if r.kafka_partition == p), key=lambda r: r.kafka_offset)]
+        assert seqs == sorted(seqs)
