@@ -56,9 +56,11 @@ def check_sequence(
     return out.withColumn("fails_sequence", F.coalesce(F.col("timestamp") < F.col("prior_max"), F.lit(False)))
 
 
-def check_duplicates(df: DataFrame, keys: Sequence[str] = READING_FIELDS, order: str = "seq") -> DataFrame:
+def check_duplicates(df: DataFrame, keys: Sequence[str] = READING_FIELDS, order: str = "seq", drop: bool = False) -> DataFrame:
     """Flag repeats of a reading; the earliest arrival of each is the original.
 
+    With ``drop`` the repeats are removed instead (the rows keep all columns).
+
     Readings are equal when all ``keys`` are equal with NULLs counting as equal.
     The first arrival per group is found by an aggregate (combined map-side)
     and joined back null-safely; a group of copies that holds a large share of
@@ -71,9 +73,8 @@ def check_duplicates(df: DataFrame, keys: Sequence[str] = READING_FIELDS, order:
     cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
     joined = df.join(firsts, cond, "left")
     repeat = F.coalesce(F.col(order) != F.col("_first"), F.lit(False))
-    return joined.withColumn("fails_duplicate", repeat).drop(
-        "_first", *[f"_k_{k}" for k in keys]
-    )
+    flagged = joined.withColumn("fails_duplicate", repeat).drop("_first", *[f"_k_{k}" for k in keys])
+    return flagged.filter(~F.col("fails_duplicate")).drop("fails_duplicate") if drop else flagged
 
 
 def drop_duplicate_readings(df: DataFrame, keys: Sequence[str] = READING_FIELDS, order: str = "seq") -> DataFrame:

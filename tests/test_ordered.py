@@ -93,3 +93,21 @@ def test_offset_gaps(spark):
     df = spark.createDataFrame(offsets, "kafka_partition int, kafka_offset long")
     got = sorted(tuple(r) for r in offset_gap_report(df, block_size=BLOCK).collect())
     assert got == [(0, 7, 8, 2), (0, 11, 19, 9), (1, 102, 102, 1)]
+
+
+def test_check_duplicates_flag_and_drop(spark):
+    from spindle.operators.quality import check_duplicates, drop_duplicate_readings
+
+    rows = [
+        (1, "A", 1, 2, None),
+        (2, "A", 1, 2, None),
+        (3, None, None, None, None),
+        (4, None, None, None, None),
+        (5, "A", 1, 3, None),
+        (6, "a", 1, 2, None),
+    ]
+    df = spark.createDataFrame(rows, "seq long, machine_id string, rpm int, bearing_temperature int, timestamp timestamp")
+    flags = {r.seq: r.fails_duplicate for r in check_duplicates(df).collect()}
+    assert flags == {1: False, 2: True, 3: False, 4: True, 5: False, 6: False}
+    kept = sorted(r.seq for r in check_duplicates(df, drop=True).collect())
+    assert kept == [1, 3, 5, 6] == sorted(r.seq for r in drop_duplicate_readings(df).collect())
