@@ -64,10 +64,10 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_message_stream(spark: SparkSession, folder: str) -> DataFrame:
+def read_message_stream(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """Every message delivered once with its envelope; offset gaps do not stop it."""
     root = work_dir(spark, "message-stream")
-    run_pipeline(topic_stream(spark, folder), {"messages": BatchWriter(ParquetBatchSink(f"{root}/messages"))}, f"{root}/_checkpoints")
+    run_pipeline(topic_stream(spark, folder, servers=servers), {"messages": BatchWriter(ParquetBatchSink(f"{root}/messages"))}, f"{root}/_checkpoints")
     return _read(spark, f"{root}/messages").drop("batch_id")
 
 
@@ -116,36 +116,36 @@ def sequence_stream_job(spark: SparkSession, stream: DataFrame, root: str) -> Da
     return _read(spark, out).select("seq", "machine_id", "timestamp", "prior_max", "fails_sequence")
 
 
-def telemetry_stream_to_log(spark: SparkSession, folder: str) -> DataFrame:
+def telemetry_stream_to_log(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """The log stream in strict mode: strict times, every row to the log and the console.
 
     A malformed time string fails the stream with a time-parse error, which
     this call raises after stopping both queries.
     """
     root = work_dir(spark, "stream-to-log")
-    log_stream_job(spark, topic_stream(spark, folder), root, strict=True)
+    log_stream_job(spark, topic_stream(spark, folder, servers=servers), root, strict=True)
     return _read(spark, f"{root}/log").select(*LOG_OUTPUT)
 
 
-def telemetry_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
+def telemetry_stream_restart(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """The log stream with lenient times, written idempotently by batch id from a checkpoint."""
     root = work_dir(spark, "stream-restart")
-    log_stream_job(spark, topic_stream(spark, folder), root, strict=False, sinks=("log",))
+    log_stream_job(spark, topic_stream(spark, folder, servers=servers), root, strict=False, sinks=("log",))
     return _read(spark, f"{root}/log").select(*STREAM_LOG_COLUMNS)
 
 
-def idempotent_batch_writer(spark: SparkSession, folder: str) -> DataFrame:
+def idempotent_batch_writer(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """The log stream through the retrying writer that replaces a replayed batch."""
     root = work_dir(spark, "idempotent-writer")
-    log_stream_job(spark, topic_stream(spark, folder), root, strict=False, sinks=("log",), retries=3)
+    log_stream_job(spark, topic_stream(spark, folder, servers=servers), root, strict=False, sinks=("log",), retries=3)
     out = _read(spark, f"{root}/log")
     return out.select(*replay_log_columns())
 
 
-def fanout_stream_sinks(spark: SparkSession, folder: str) -> DataFrame:
+def fanout_stream_sinks(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """The graded stream to the 'log' and 'console' sinks at once; one row per sink and message."""
     root = work_dir(spark, "fanout")
-    log_stream_job(spark, topic_stream(spark, folder), root, strict=False, sinks=("log", "console"))
+    log_stream_job(spark, topic_stream(spark, folder, servers=servers), root, strict=False, sinks=("log", "console"))
     parts = [
         _read(spark, f"{root}/{name}").select(
             F.lit(name).alias("sink"), "seq", "machine_id", "rpm", "bearing_temperature", "timestamp", "anomaly_level", "alert_message"
@@ -155,10 +155,10 @@ def fanout_stream_sinks(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def alert_stream_to_sink(spark: SparkSession, folder: str) -> DataFrame:
+def alert_stream_to_sink(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """Only WARNING and CRITICAL readings, streamed to an alerts table."""
     root = work_dir(spark, "alert-stream")
-    alerts = filter_alerts(graded_stream(topic_stream(spark, folder), strict=False))
+    alerts = filter_alerts(graded_stream(topic_stream(spark, folder, servers=servers), strict=False))
     run_pipeline(alerts, {"alerts": BatchWriter(ParquetBatchSink(f"{root}/alerts"), name="alerts")}, f"{root}/_checkpoints")
     return _read(spark, f"{root}/alerts").select(
         "seq", "machine_id", "rpm", "bearing_temperature", "timestamp", "anomaly_level", "alert_message"
@@ -187,10 +187,10 @@ class QuarantineSink:
         self.quarantine(batch.filter(F.col("routed_to") == "quarantine"), batch_id)
 
 
-def telemetry_stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def telemetry_stream_quarantine(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """The log stream that routes contract-breaking rows to a quarantine instead of failing."""
     root = work_dir(spark, "stream-quarantine")
-    stream = topic_stream(spark, folder).withColumn("raw_value", F.make_valid_utf8(F.col("value").cast("string")))
+    stream = topic_stream(spark, folder, servers=servers).withColumn("raw_value", F.make_valid_utf8(F.col("value").cast("string")))
     graded = graded_stream(stream, strict=False, keep=("seq", "raw_value"))
     run_pipeline(quarantine_routes(graded), {"routed": BatchWriter(QuarantineSink(root), name="routed")}, f"{root}/_checkpoints")
     cols = ["seq", "machine_id", "rpm", "bearing_temperature", "timestamp", "anomaly_level", "alert_message"]
@@ -201,10 +201,10 @@ def telemetry_stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return log.unionByName(quarantine)
 
 
-def stream_sequence_check(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sequence_check(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """Out-of-order readings flagged on the stream with per-machine state."""
     root = work_dir(spark, "stream-sequence")
-    parsed = parse_event_time(parse_readings(topic_stream(spark, folder)), strict=False)
+    parsed = parse_event_time(parse_readings(topic_stream(spark, folder, servers=servers)), strict=False)
     checked = sequence_check_stream(parsed)
     run_pipeline(checked, {"sequence": BatchWriter(ParquetBatchSink(f"{root}/sequence"), name="sequence")}, f"{root}/_checkpoints")
     return _read(spark, f"{root}/sequence").select("seq", "machine_id", "timestamp", "prior_max", "fails_sequence")
@@ -266,20 +266,20 @@ def run_keyed_merge(stream: DataFrame, root: str, name: str, keys, schema) -> Da
     return read_merged(stream.sparkSession, table, schema)
 
 
-def machine_latest_status(spark: SparkSession, folder: str) -> DataFrame:
+def machine_latest_status(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """Each machine's latest reading and level, merged into the status table batch by batch."""
     root = work_dir(spark, "latest-status")
-    graded = graded_stream(topic_stream(spark, folder), strict=False)
+    graded = graded_stream(topic_stream(spark, folder, servers=servers), strict=False)
     return run_keyed_merge(status_updates(graded), root, "status", ["machine_id"], STATUS_SCHEMA)
 
 
-def hourly_level_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_level_counts_stream(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """Hourly level counts kept current from the stream; late readings count in their own hour.
 
     Each micro-batch writes its own partial counts; the report sums them.
     """
     root = work_dir(spark, "hourly-counts")
-    graded = graded_stream(topic_stream(spark, folder), strict=False)
+    graded = graded_stream(topic_stream(spark, folder, servers=servers), strict=False)
     sink = BatchWriter(PartialAggregateSink(f"{root}/hourly", hourly_level_counts), name="hourly")
     run_pipeline(graded, {"hourly": sink}, f"{root}/_checkpoints")
     measures = ["readings", "normal_count", "warning_count", "critical_count"]
