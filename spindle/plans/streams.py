@@ -14,7 +14,7 @@ from spindle.operators.aggregates import hourly_level_counts
 from spindle.operators.log_table import violation_tests, violations_column
 from spindle.operators.readings import filter_alerts, parse_event_time, parse_readings
 from spindle.plans.common import with_readings
-from spindle.session import prepare, work_dir
+from spindle.session import prepare, stream_partitions, work_dir
 from spindle.sources.files import message_file_stream
 from spindle.sources.kafka import kafka_source
 from spindle.streaming.merge import KeyedMergeSink, read_merged
@@ -252,14 +252,15 @@ def run_keyed_merge(stream: DataFrame, root: str, name: str, keys, schema) -> Da
     """Run an update-mode aggregation stream into a keyed, versioned table; return its latest version."""
     table = f"{root}/{name}"
     sink = BatchWriter(KeyedMergeSink(table, keys, schema), name=name)
-    query = (
+    writer = (
         stream.writeStream.queryName(name)
         .outputMode("update")
         .option("checkpointLocation", f"{root}/_checkpoints/{name}")
         .foreachBatch(sink)
         .trigger(availableNow=True)
-        .start()
     )
+    with stream_partitions(stream.sparkSession):
+        query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,3 +95,22 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def stream_partitions(spark: SparkSession):
+    """Start streaming queries with no more shuffle partitions than the cluster has cores.
+
+    A stream's shuffle and state partition count is fixed when it first
+    starts and kept in its checkpoint; adaptive execution cannot merge state
+    partitions later, so every micro-batch would run one task per partition
+    however small the batch. The session's own setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    current = spark.conf.get(key)
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set(key, str(max(1, min(int(current), cores))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, current)

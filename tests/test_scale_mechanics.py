@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spindle.operators.dimensions import dimension_join
+from spindle.session import stream_partitions
 from spindle.sources.files import spread
 from spindle.streaming.pipeline import run_pipeline
 from spindle.streaming.writer import BatchWriter, ParquetBatchSink
@@ -59,3 +60,23 @@ def test_fanout_stops_every_query_when_one_fails(spark, tmp_path):
             timeout=120,
         )
     assert not [q for q in spark.streams.active if q.name in ("good", "bad")]
+
+
+def test_stream_state_partitions_capped_at_cores(spark, tmp_path):
+    from spindle.operators.readings import graded_readings
+    from spindle.streaming.state import status_updates
+
+    land(str(tmp_path / "topic"), build_messages(), 2)
+    graded = graded_readings(message_file_stream(spark, str(tmp_path / "topic")), strict=False)
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        counts = status_updates(graded).select("machine_id", "readings")
+        writer = counts.writeStream.outputMode("update").option("checkpointLocation", str(tmp_path / "cp")).format("noop").trigger(availableNow=True)
+        with stream_partitions(spark):
+            query = writer.start()
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+        states = query.lastProgress["stateOperators"]
+        assert states and states[0]["numShufflePartitions"] <= spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
