@@ -19,8 +19,7 @@ from spindle.sources.files import message_file_stream
 from spindle.sources.kafka import kafka_source
 from spindle.streaming.merge import KeyedMergeSink, read_merged
 from spindle.streaming.pipeline import graded_stream, log_rows, run_pipeline
-from spindle.streaming.state import STATUS_SCHEMA, status_updates
-from spindle.streaming.state import stream_sequence_check as sequence_check_stream
+from spindle.streaming.state import STATUS_SCHEMA, SequenceCheckSink, status_updates
 from spindle.streaming.writer import BatchWriter, ConsoleBatchSink, ParquetBatchSink, PartialAggregateSink, sum_partials
 
 TOPIC_TABLE = "sensor_messages.parquet"
@@ -109,10 +108,16 @@ def log_output(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sequence_stream_job(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    """Run the stateful sequence check over ``stream`` into ``root``; return all rows so far."""
+    """Run the out-of-order check over ``stream`` into ``root``, with per-machine state; return all rows so far.
+
+    The check runs per micro-batch on the JVM (``SequenceCheckSink``): blocked
+    windows inside the batch plus a state table of each machine's latest time,
+    so no machine's rows are gathered into one task however large a batch is.
+    """
     parsed = parse_event_time(parse_readings(stream), strict=False)
     out = f"{root}/sequence"
-    run_pipeline(sequence_check_stream(parsed), {"sequence": BatchWriter(ParquetBatchSink(out), name="sequence")}, f"{root}/_checkpoints")
+    sink = BatchWriter(SequenceCheckSink(out, f"{root}/_state/sequence"), name="sequence")
+    run_pipeline(parsed, {"sequence": sink}, f"{root}/_checkpoints")
     return _read(spark, out).select("seq", "machine_id", "timestamp", "prior_max", "fails_sequence")
 
 
@@ -203,11 +208,7 @@ def telemetry_stream_quarantine(spark: SparkSession, folder: str, servers: str |
 
 def stream_sequence_check(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """Out-of-order readings flagged on the stream with per-machine state."""
-    root = work_dir(spark, "stream-sequence")
-    parsed = parse_event_time(parse_readings(topic_stream(spark, folder, servers=servers)), strict=False)
-    checked = sequence_check_stream(parsed)
-    run_pipeline(checked, {"sequence": BatchWriter(ParquetBatchSink(f"{root}/sequence"), name="sequence")}, f"{root}/_checkpoints")
-    return _read(spark, f"{root}/sequence").select("seq", "machine_id", "timestamp", "prior_max", "fails_sequence")
+    return sequence_stream_job(spark, topic_stream(spark, folder, servers=servers), work_dir(spark, "stream-sequence"))
 
 
 DELIVERY_COLUMNS = ["seq", "kafka_partition", "kafka_offset"]

@@ -72,15 +72,19 @@ class KeyedMergeSink:
         merged.write.mode("overwrite").parquet(f"{self.root}/version={batch_id}")
 
     def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """The version before ``batch_id``: usually ``batch_id - 1``, read directly.
-
-        Spark commits batch b-1 before it runs batch b, so that folder, when
-        present, is complete. It is absent when batch b-1 was empty (nothing
-        was written); only then are the version folders scanned.
-        """
-        reader = spark.read.schema(self.schema)
-        try:
-            return reader.parquet(f"{self.root}/version={batch_id - 1}")
-        except AnalysisException:
-            previous = latest_version(spark, self.root, self.schema, before=batch_id)
-            return None if previous is None else reader.parquet(f"{self.root}/version={previous}")
+        return previous_version(spark, self.root, self.schema, batch_id)
+
+
+def previous_version(spark: SparkSession, root: str, schema: StructType, batch_id: int) -> DataFrame | None:
+    """The table version before ``batch_id``: usually ``batch_id - 1``, read directly.
+
+    Spark commits batch b-1 before it runs batch b, so that folder, when
+    present, is complete. It is absent when batch b-1 was empty (nothing was
+    written); only then are the version folders scanned.
+    """
+    reader = spark.read.schema(schema)
+    try:
+        return reader.parquet(f"{root}/version={batch_id - 1}")
+    except AnalysisException:
+        previous = latest_version(spark, root, schema, before=batch_id)
+        return None if previous is None else reader.parquet(f"{root}/version={previous}")

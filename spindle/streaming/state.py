@@ -12,6 +12,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from spindle.operators.log_table import latest_status
+from spindle.operators.ordered import DEFAULT_BLOCK_SIZE
+from spindle.operators.quality import check_sequence
+from spindle.streaming.merge import previous_version
+from spindle.streaming.writer import ParquetBatchSink
 
 SEQUENCE_OUTPUT = "seq long, machine_id string, ts_us long, prior_us double, fails_sequence boolean"
 SEQUENCE_STATE = "max_us long"
@@ -109,3 +113,42 @@ def stream_drop_duplicates(readings: DataFrame, within: str = "2 days", keys=("m
     timed = readings.filter(F.col("timestamp").isNotNull())
     deduped = timed.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(list(keys))
     return deduped.unionByName(readings.filter(F.col("timestamp").isNull()))
+
+
+LATEST_TIME_SCHEMA = StructType(
+    [StructField("machine_id", StringType(), True), StructField("max_ts", TimestampType(), True)]
+)
+
+
+class SequenceCheckSink:
+    """``foreachBatch`` form of the out-of-order check, all on the JVM and bounded under skew.
+
+    Each micro-batch runs the batch check (blocked windows, so a hot machine
+    never lands in one task), then raises every prior maximum to the
+    machine's latest time from earlier batches, read from a state table of
+    one row per machine. The flagged rows are written by batch id first, then
+    the new state as version ``<batch id>``; a batch replayed after a crash
+    reads the same previous version and rewrites both.
+    """
+
+    def __init__(self, out: str, state_root: str, block_size: int = DEFAULT_BLOCK_SIZE):
+        self.rows = ParquetBatchSink(out)
+        self.state_root = state_root
+        self.block_size = block_size
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = previous_version(spark, self.state_root, LATEST_TIME_SCHEMA, batch_id)
+        checked = check_sequence(batch, block_size=self.block_size)
+        if earlier is not None:
+            checked = checked.join(earlier, "machine_id", "left").withColumn(
+                "prior_max", F.when(F.col("machine_id").isNotNull(), F.greatest("prior_max", "max_ts"))
+            )
+        flagged = checked.withColumn("fails_sequence", F.coalesce(F.col("timestamp") < F.col("prior_max"), F.lit(False)))
+        self.rows(flagged.select("seq", "machine_id", "timestamp", "prior_max", "fails_sequence"), batch_id)
+        latest = batch.filter(F.col("machine_id").isNotNull() & F.col("timestamp").isNotNull()).groupBy("machine_id").agg(
+            F.max("timestamp").alias("max_ts")
+        )
+        if earlier is not None:
+            latest = earlier.unionByName(latest).groupBy("machine_id").agg(F.max("max_ts").alias("max_ts"))
+        latest.write.mode("overwrite").parquet(f"{self.state_root}/version={batch_id}")

@@ -250,3 +250,32 @@ def test_hourly_partials_summed_equal_batch_counts_after_replay(spark, tmp_path)
     expected = hourly_level_counts(graded_readings(spark.createDataFrame(rows, MESSAGE_SCHEMA), strict=False))
     assert crashed == [1]
     assert _same(got.select("machine_id", "hour_start", *measures), expected.select("machine_id", "hour_start", *measures))
+
+
+def test_table_state_sequence_check_across_batches_and_replay(spark, tmp_path):
+    from spindle.schemas import MESSAGE_SCHEMA
+    from spindle.streaming.state import SequenceCheckSink
+
+    rows = build_messages()
+    topic, out, cp = str(tmp_path / "topic"), str(tmp_path / "seq"), str(tmp_path / "cp")
+    land(topic, rows, 5)
+    crashed = []
+
+    def crash_once(batch, batch_id, count):
+        if batch_id == 2 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("simulated crash after the write, before the commit")
+
+    def run(hook=None):
+        parsed = parse_event_time(parse_readings(message_file_stream(spark, topic, max_files_per_trigger=1)), strict=False)
+        sink = BatchWriter(SequenceCheckSink(out, str(tmp_path / "state"), block_size=4), on_written=hook)
+        run_pipeline(parsed, {"sequence": sink}, cp)
+
+    with pytest.raises(Exception):
+        run(crash_once)
+    run()
+    got = _log(spark, out).select("seq", "machine_id", "timestamp", "prior_max", "fails_sequence")
+    batch = parse_event_time(parse_readings(spark.createDataFrame(rows, MESSAGE_SCHEMA)), strict=False)
+    expected = check_sequence(batch).select("seq", "machine_id", "timestamp", "prior_max", "fails_sequence")
+    assert crashed == [2]
+    assert _same(got, expected)
