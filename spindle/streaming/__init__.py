@@ -2,7 +2,7 @@
 
 from spindle.streaming.merge import KeyedMergeSink, read_merged
 from spindle.streaming.pipeline import graded_stream, progress_metrics, run_pipeline, start_sink
-from spindle.streaming.state import status_updates, stream_drop_duplicates, stream_sequence_check
+from spindle.streaming.state import SequenceCheckSink, status_updates, stream_drop_duplicates, stream_sequence_check
 from spindle.streaming.writer import BatchWriter, ConsoleBatchSink, ParquetBatchSink, PartialAggregateSink, sum_partials
 
 __all__ = [
@@ -11,6 +11,7 @@ __all__ = [
     "KeyedMergeSink",
     "ParquetBatchSink",
     "PartialAggregateSink",
+    "SequenceCheckSink",
     "graded_stream",
     "progress_metrics",
     "read_merged",
