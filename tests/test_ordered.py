@@ -3,6 +3,9 @@
 import datetime as dt
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from spindle.operators.ordered import Prefix, blocked_prefix, previous_row
 from spindle.operators.quality import check_sequence
 from spindle.operators.sequences import critical_episodes, level_transitions, offset_gap_report
@@ -111,3 +114,30 @@ def test_check_duplicates_flag_and_drop(spark):
     assert flags == {1: False, 2: True, 3: False, 4: True, 5: False, 6: False}
     kept = sorted(r.seq for r in check_duplicates(df, drop=True).collect())
     assert kept == [1, 3, 5, 6] == sorted(r.seq for r in drop_duplicate_readings(df).collect())
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(1, 6),
+            st.sampled_from(["A", "B", None]),
+            st.one_of(st.none(), st.integers(0, 40)),
+        ),
+        min_size=1,
+        max_size=40,
+    ),
+    st.sampled_from([1, 2, 3, 7, 1 << 20]),
+)
+def test_sequence_check_equals_brute_force_for_any_block_size(spark, steps, block):
+    rows, seq = [], 0
+    for gap, machine, minute in steps:
+        seq += gap
+        ts = None if minute is None else dt.datetime(2026, 3, 2) + dt.timedelta(minutes=minute)
+        rows.append((seq, machine, ts, "NORMAL", 0, 60))
+    out = check_sequence(spark.createDataFrame(rows, SCHEMA), block_size=block)
+    got = {r.seq: (r.prior_max, r.fails_sequence) for r in out.collect()}
+    for s, m, ts, *_ in rows:
+        times = [r[2] for r in rows if m is not None and r[1] == m and r[0] < s and r[2] is not None]
+        prior = max(times) if times else None
+        assert got[s] == (prior, bool(ts is not None and prior is not None and ts < prior))
