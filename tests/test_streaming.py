@@ -279,3 +279,18 @@ def test_table_state_sequence_check_across_batches_and_replay(spark, tmp_path):
     expected = check_sequence(batch).select("seq", "machine_id", "timestamp", "prior_max", "fails_sequence")
     assert crashed == [2]
     assert _same(got, expected)
+
+
+def test_sequence_state_survives_a_batch_that_wrote_nothing(spark, tmp_path):
+    from spindle.streaming.state import SequenceCheckSink
+
+    schema = "seq long, machine_id string, timestamp timestamp"
+    sink = SequenceCheckSink(str(tmp_path / "rows"), str(tmp_path / "state"))
+    first = spark.createDataFrame([(1, "A", dt.datetime(2026, 3, 2, 10)), (2, "B", dt.datetime(2026, 3, 2, 9))], schema)
+    later = spark.createDataFrame([(5, "A", dt.datetime(2026, 3, 2, 8)), (6, "B", dt.datetime(2026, 3, 2, 9)), (7, None, None)], schema)
+    sink(first, 0)
+    sink(later, 2)
+    got = {r.seq: (r.prior_max, r.fails_sequence) for r in spark.read.parquet(str(tmp_path / "rows")).collect()}
+    assert got[5] == (dt.datetime(2026, 3, 2, 10), True)
+    assert got[6] == (dt.datetime(2026, 3, 2, 9), False)
+    assert got[7] == (None, False)
