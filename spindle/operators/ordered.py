@@ -54,9 +54,10 @@ def blocked_prefix(
 ) -> DataFrame:
     """Add running 'max' / 'sum' aggregates over rows of the same key ordered by ``order``.
 
-    ``order`` must be unique within a key. Keys must be non-null (filter or
-    coalesce them first). Exclusive 'max' is NULL when no earlier row has a
-    non-null value; 'sum' counts from zero.
+    ``order`` must be unique within a key. Exclusive 'max' is NULL when no
+    earlier row has a non-null value; 'sum' counts from zero. Rows whose key
+    is NULL get only the part from their own block (a NULL key matches no
+    block summary), so callers filter them out or discard their result.
     """
     keys = list(keys)
     d = _with_block(df, order, block_size)
@@ -96,8 +97,9 @@ def previous_row(
     """Add ``prev_<col>``: the value of ``col`` in the previous row of the same key.
 
     The previous row of a block's first row is the last row of the key's
-    nearest earlier non-empty block. ``has_prev`` (named ``<prefix>exists``)
-    tells a first row from a previous row holding NULL.
+    nearest earlier non-empty block. ``<prefix>exists`` is False only for the
+    key's first row, which tells it apart from a previous row holding NULL.
+    Keys must be non-null.
     """
     keys, cols = list(keys), list(cols)
     d = _with_block(df, order, block_size)
