@@ -223,3 +223,26 @@ def test_log_layout_rerun_replaces_output(spark, tmp_path):
         "event_date=__HIVE_DEFAULT_PARTITION__",
     ]
     assert os.path.isdir(os.path.join(path, "event_date=2026-03-02", "anomaly_level=NORMAL"))
+
+
+def test_log_lookup_prunes_partitions_and_pushes_filters(spark, tmp_path):
+    from spindle.operators.log_table import log_lookup, read_log_table, write_log_table
+
+    rows = [
+        (i, i + 1, f"M-{i % 4}", 3000, 80, dt.datetime(2026, 3, 2 + i % 5, i % 24), dt.datetime(2026, 3, 30), "x",
+         dt.date(2026, 3, 2 + i % 5), ["NORMAL", "WARNING", "CRITICAL"][i % 3])
+        for i in range(120)
+    ]
+    schema = "seq long, id long, machine_id string, rpm int, bearing_temperature int, timestamp timestamp, processed_at timestamp, alert_message string, event_date date, anomaly_level string"
+    path = str(tmp_path / "log")
+    write_log_table(spark.createDataFrame(rows, schema), path)
+    found = log_lookup(read_log_table(spark, path), machine="M-1", start="2026-03-03 00:00:00", end="2026-03-05 00:00:00", level="WARNING")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "anomaly_level" in plan.split("PartitionFilters:")[1].split("]")[0]
+    assert "EqualTo(machine_id,M-1)" in plan and "GreaterThanOrEqual(timestamp" in plan
+    expected = [r for r in rows if r[2] == "M-1" and r[9] == "WARNING" and dt.datetime(2026, 3, 3) <= r[5] < dt.datetime(2026, 3, 5)]
+    assert sorted(r.seq for r in found.collect()) == sorted(r[0] for r in expected)
