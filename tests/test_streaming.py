@@ -294,3 +294,15 @@ def test_sequence_state_survives_a_batch_that_wrote_nothing(spark, tmp_path):
     assert got[5] == (dt.datetime(2026, 3, 2, 10), True)
     assert got[6] == (dt.datetime(2026, 3, 2, 9), False)
     assert got[7] == (None, False)
+
+
+def test_console_sink_prints_up_to_100_untruncated_rows(spark, capsys):
+    from spindle.streaming.writer import ConsoleBatchSink
+
+    long_text = "⚠️ UYARI: Bakım Yaklaşıyor | " + "M" * 40
+    df = spark.createDataFrame([(i, long_text) for i in range(150)], "seq long, alert_message string")
+    ConsoleBatchSink(100)(df, 3)
+    out = capsys.readouterr().out
+    assert out.startswith("Batch: 3")
+    assert "only showing top 100 rows" in out
+    assert long_text in out
