@@ -30,12 +30,16 @@ def jdbc_append(
     Columns the table generates or defaults are left out of the insert.
     """
     writer = df.select(*columns).write.format("jdbc").mode("append")
-    options = {"url": url, "dbtable": table, "batchsize": str(batchsize), **(properties or {})}
-    for k, v in options.items():
+    for k, v in jdbc_write_options(url, table, properties, batchsize).items():
         writer = writer.option(k, v)
     writer.save()
 
 
+def jdbc_write_options(url: str, table: str, properties: dict[str, str] | None = None, batchsize: int = 1000) -> dict[str, str]:
+    """Writer options: target table, rows per JDBC batch, and the caller's connection properties."""
+    return {"url": url, "dbtable": table, "batchsize": str(batchsize), **(properties or {})}
+
+
 def log_scan(
     spark: SparkSession,
     location: str,

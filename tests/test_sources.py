@@ -55,3 +55,18 @@ def test_kafka_seq_is_unique_and_follows_offsets(spark):
     for p in (0, 1, 7):
         seqs = [r.seq for r in sorted((r for r in got if r.kafka_partition == p), key=lambda r: r.kafka_offset)]
         assert seqs == sorted(seqs)
+
+
+def test_jdbc_append_options_and_columns():
+    from spindle.sources.jdbc import LOG_WRITE_COLUMNS, jdbc_write_options
+
+    # Made-up connection properties for the test.
+    opts = jdbc_write_options("jdbc:postgresql://db:5432/plant", "maintenance_logs", {"user": "writer", "driver": "org.postgresql.Driver"})
+    assert opts == {
+        "url": "jdbc:postgresql://db:5432/plant",
+        "dbtable": "maintenance_logs",
+        "batchsize": "1000",
+        "user": "writer",
+        "driver": "org.postgresql.Driver",
+    }
+    assert "id" not in LOG_WRITE_COLUMNS and LOG_WRITE_COLUMNS[0] == "machine_id" and len(LOG_WRITE_COLUMNS) == 7
