@@ -246,3 +246,19 @@ def test_log_lookup_prunes_partitions_and_pushes_filters(spark, tmp_path):
     assert "EqualTo(machine_id,M-1)" in plan and "GreaterThanOrEqual(timestamp" in plan
     expected = [r for r in rows if r[2] == "M-1" and r[9] == "WARNING" and dt.datetime(2026, 3, 3) <= r[5] < dt.datetime(2026, 3, 5)]
     assert sorted(r.seq for r in found.collect()) == sorted(r[0] for r in expected)
+
+
+def test_vehicle_record_under_the_reading_schema(spark):
+    from spindle.operators.quality import check_null_values
+    from spindle.schemas import VEHICLE_SCHEMA
+
+    payload = b'{"arac_id": "Corolla-Hybrid", "hiz": 150, "motor_sicakligi": 92, "timestamp": "2026-03-23 17:40:00"}'
+    msgs = spark.createDataFrame([(0, payload)], "seq long, value binary")
+    as_reading = ops.classify_anomaly(ops.parse_event_time(ops.parse_readings(msgs), strict=False))
+    row = check_null_values(as_reading).collect()[0]
+    assert (row.machine_id, row.rpm, row.bearing_temperature) == (None, None, None)
+    assert row.timestamp == dt.datetime(2026, 3, 23, 17, 40) and row.anomaly_level == "NORMAL" and row.fails_null_values
+    flagged = enforce_contract(as_reading, "flag").collect()[0]
+    assert flagged.violations == "machine_id_null,rpm_null,temperature_null"
+    vehicle = ops.threshold_filter(ops.parse_readings(msgs, schema=VEHICLE_SCHEMA), "hiz", 120).collect()
+    assert [(r.arac_id, r.hiz) for r in vehicle] == [("Corolla-Hybrid", 150)]
