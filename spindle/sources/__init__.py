@@ -1,16 +1,22 @@
 """Edges of the pipeline: topic sources, landed-message files, JDBC and console."""
 
 from spindle.sources.console import console_sink
-from spindle.sources.files import message_file_stream, read_table
-from spindle.sources.jdbc import jdbc_append, log_scan
-from spindle.sources.kafka import kafka_publish, kafka_source
+from spindle.sources.files import message_file_stream, read_table, spread, table_path
+from spindle.sources.jdbc import jdbc_append, jdbc_write_options, log_scan
+from spindle.sources.kafka import kafka_publish, kafka_publish_options, kafka_seq, kafka_source, kafka_source_options
 
 __all__ = [
     "console_sink",
     "jdbc_append",
+    "jdbc_write_options",
     "kafka_publish",
+    "kafka_publish_options",
+    "kafka_seq",
     "kafka_source",
+    "kafka_source_options",
     "log_scan",
     "message_file_stream",
     "read_table",
+    "spread",
+    "table_path",
 ]
