@@ -262,3 +262,13 @@ def test_vehicle_record_under_the_reading_schema(spark):
     assert flagged.violations == "machine_id_null,rpm_null,temperature_null"
     vehicle = ops.threshold_filter(ops.parse_readings(msgs, schema=VEHICLE_SCHEMA), "hiz", 120).collect()
     assert [(r.arac_id, r.hiz) for r in vehicle] == [("Corolla-Hybrid", 150)]
+
+
+def test_ids_follow_seq_and_survive_replay(spark):
+    from spindle.operators.log_table import assign_ids
+
+    df = spark.createDataFrame([(s,) for s in (5, 9, 10, 42)], "seq long")
+    whole = {r.seq: r.id for r in assign_ids(df).collect()}
+    assert whole == {5: 1, 9: 5, 10: 6, 42: 38}
+    replayed = {r.seq: r.id for r in assign_ids(df.filter("seq >= 10"), base=5).collect()}
+    assert replayed == {10: whole[10], 42: whole[42]}
