@@ -272,3 +272,15 @@ def test_ids_follow_seq_and_survive_replay(spark):
     assert whole == {5: 1, 9: 5, 10: 6, 42: 38}
     replayed = {r.seq: r.id for r in assign_ids(df.filter("seq >= 10"), base=5).collect()}
     assert replayed == {10: whole[10], 42: whole[42]}
+
+
+def test_run_summary_detects_restarted_numbering(spark):
+    from spindle.operators.log_table import writer_run_summary
+
+    t = lambda h: dt.datetime(2026, 3, 2, h)
+    rows = [(i, "run-a", b, t(1 + b)) for i, b in enumerate(range(6))]
+    rows += [(10 + b, "run-b", b, t(10 + b)) for b in range(3)]
+    rows += [(20 + b, "run-c", b, t(20)) for b in (3, 4, 4)]
+    df = spark.createDataFrame(rows, "id long, run_id string, batch_id long, processed_at timestamp")
+    got = {r.run_id: (r.batches, r.rows, r.restarted_numbering, r.rows_per_batch) for r in writer_run_summary(df).collect()}
+    assert got == {"run-a": (6, 6, False, 1.0), "run-b": (3, 3, True, 1.0), "run-c": (2, 3, False, 1.5)}
