@@ -284,3 +284,18 @@ def test_run_summary_detects_restarted_numbering(spark):
     df = spark.createDataFrame(rows, "id long, run_id string, batch_id long, processed_at timestamp")
     got = {r.run_id: (r.batches, r.rows, r.restarted_numbering, r.rows_per_batch) for r in writer_run_summary(df).collect()}
     assert got == {"run-a": (6, 6, False, 1.0), "run-b": (3, 3, True, 1.0), "run-c": (2, 3, False, 1.5)}
+
+
+def test_regrade_audit_case_and_null_levels(spark):
+    from spindle.operators.log_table import regrade_audit
+
+    rows = [
+        (1, "A", 3600, 70, "run", "CRITICAL"),
+        (2, "A", 3100, 70, "run", "warning"),
+        (3, "A", 2000, 70, "run", None),
+        (4, "A", 2000, 86, "run", "NORMAL"),
+        (5, None, None, None, "run", "NORMAL"),
+    ]
+    df = spark.createDataFrame(rows, "id long, machine_id string, rpm int, bearing_temperature int, run_id string, anomaly_level string")
+    got = {r.id: (r.stored_level, r.expected_level) for r in regrade_audit(df).collect()}
+    assert got == {2: ("warning", "WARNING"), 3: (None, "NORMAL"), 4: ("NORMAL", "WARNING")}
