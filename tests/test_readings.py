@@ -299,3 +299,20 @@ def test_regrade_audit_case_and_null_levels(spark):
     df = spark.createDataFrame(rows, "id long, machine_id string, rpm int, bearing_temperature int, run_id string, anomaly_level string")
     got = {r.id: (r.stored_level, r.expected_level) for r in regrade_audit(df).collect()}
     assert got == {2: ("warning", "WARNING"), 3: (None, "NORMAL"), 4: ("NORMAL", "WARNING")}
+
+
+def test_unknown_machine_candidates(spark):
+    from spindle.operators.machines import unknown_machine_report
+
+    registry = spark.createDataFrame([("CNC-0001",), ("MTR-0002",)], "machine_id string")
+    readings = spark.createDataFrame(
+        [(1, "CNC-0001"), (2, " cnc-0001 "), (3, "MTR-0002 "), (4, "СNC-0001"), (5, "XYZ"), (6, None), (7, " cnc-0001 ")],
+        "seq long, machine_id string",
+    )
+    got = {r.machine_id: (r.messages, r.first_seq, r.last_seq, r.candidate_id) for r in unknown_machine_report(readings, registry).collect()}
+    assert got == {
+        " cnc-0001 ": (2, 2, 7, "CNC-0001"),
+        "MTR-0002 ": (1, 3, 3, "MTR-0002"),
+        "СNC-0001": (1, 4, 4, None),
+        "XYZ": (1, 5, 5, None),
+    }
