@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.llm import bpe, licences, quality, toxicity, url_filter
+from spindle.llm import bpe, decontaminate, licences, repeated_spans, quality, toxicity, url_filter
 from spindle.llm.samples import labelled_sample
 from spindle.llm.url_filter import Rule
 
@@ -81,3 +81,16 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents hold: one row per document and item."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontaminate.find_benchmark_items(documents, table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.inline("benchmark_items"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the passages removed that an earlier document holds already."""
+    documents = table(spark, folder, "documents")
+    return repeated_spans.remove_repeated_spans(documents)

@@ -53,19 +53,17 @@ def membership_filter(df: DataFrame, column: str) -> Callable[[np.ndarray], np.n
     It is true for every value of the column and for some others, so rows it
     turns away need no join. With far more values than bits it lets all pass.
     """
-    bit = F.pmod(F.col(column), F.lit(_FILTER_BITS))
+    # Spark numbers a bitmap's values from 1.
+    bit = F.pmod(F.col(column), F.lit(_FILTER_BITS)) + 1
     rows = (
         df.select(bit.alias("bit"))
         .groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
         .collect()
     )
-    size = 1 << 15  # bits of one bucket
-    bits = np.zeros(_FILTER_BITS // 8 + size // 8, np.uint8)
+    bits = np.zeros(_FILTER_BITS // 8, np.uint8)
     for bucket, found in rows:
-        # Buckets count from 1 for positive values, with bit 0 in bucket 0's last place.
-        start = (bucket - 1) * size // 8 if bucket else 0
-        bits[start : start + len(found)] |= np.frombuffer(found, np.uint8)
+        bits[(bucket - 1) * len(found) : bucket * len(found)] = np.frombuffer(found, np.uint8)
     shared = df.sparkSession.sparkContext.broadcast(bits)
 
     def test(values: np.ndarray) -> np.ndarray:
