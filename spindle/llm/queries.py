@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.llm import bpe, decontaminate, licences, repeated_spans, quality, toxicity, url_filter
+from spindle.llm import bpe, decontaminate, licences, repeated_spans, quality, toxicity, url_filter, vector_search
 from spindle.llm.samples import labelled_sample
 from spindle.llm.url_filter import Rule
 
@@ -94,3 +94,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the passages removed that an earlier document holds already."""
     documents = table(spark, folder, "documents")
     return repeated_spans.remove_repeated_spans(documents)
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth embedding."""
+    return vector_search.search_neighbours(table(spark, folder, "embeddings"), F.col("id") % 100 == 0)
