@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.llm import bpe, decontaminate, licences, repeated_spans, quality, toxicity, url_filter, vector_search
+from spindle.llm import bpe, decontaminate, language_model, licences, quality, repeated_spans, similarity_join, toxicity, url_filter, vector_search
 from spindle.llm.samples import labelled_sample
 from spindle.llm.url_filter import Rule
 
@@ -40,9 +40,8 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
 
 
-def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
+def quality_model(documents: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """The quality model fitted on documents that are labelled as good."""
-    documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     good = labelled_sample(documents, labels, "quality", quality.TRUSTED_ROWS, F.col("quality") == 1)
     return quality.fit_quality(good)
 
@@ -50,7 +49,7 @@ def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's perplexity under a model of trusted text, and whether it is kept."""
     documents = table(spark, folder, "documents")
-    judged = quality.judge_quality(documents, quality_model(spark, folder))
+    judged = quality.judge_quality(documents, quality_model(documents, table(spark, folder, "labels")))
     return judged.select("doc_id", "lang", "perplexity", "limit", "keep")
 
 
@@ -73,14 +72,19 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each document encoded and decoded: token count and digests of ids and decoded text."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
+    return encoded_and_decoded(documents).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def encoded_and_decoded(documents: DataFrame) -> DataFrame:
+    """Replace ``text`` by its token ids, their number, and digests of the ids and of the text they decode to."""
     encoded = bpe.encode_texts(documents, vocabulary_file()).drop("text")
     decoded = bpe.decode_ids(encoded, vocabulary_file())
-    return decoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    digests = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
+        "decoded_sha256": F.sha2("decoded", 256),
+    }
+    return decoded.withColumns(digests).drop("decoded")
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +103,19 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth embedding."""
     return vector_search.search_neighbours(table(spark, folder, "embeddings"), F.col("id") % 100 == 0)
+
+
+def document_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by links between texts that share 85 % of their four-word shingles."""
+    return similarity_join.link_documents(table(spark, folder, "documents"), words=4, percent=85)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log likelihood under a model of the corpus; a seventh of it is held out."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = language_model.train_language_model(documents.where(~held_out))
+    scored = language_model.score_texts(documents, model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )

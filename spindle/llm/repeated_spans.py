@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindle.llm.hashed_text import HashedWords, hashed_words, mix
-from spindle.llm.tables import add_columns, membership_filter, stored
+from spindle.llm.tables import add_columns, membership_filter, split_rows, stored
 
 # A span is the shortest run of at least so many sentences with at least so many words.
 SPAN_SENTENCES = 3
@@ -110,10 +110,9 @@ def remove_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_
     # A document's own spans are at most as many as its sentences.
     cuts = later.groupBy("__row").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
     cuts = stored(cuts, "cuts")
-    touched = membership_filter(cuts, "__row")
-    marked = add_columns(keyed, "__row", "__touched boolean", lambda rows: iter([[pa.array(touched(rows.to_numpy()))]]))
-    same = marked.where("not __touched").withColumn("removed_words", F.lit(0)).drop("__touched")
-    joined = marked.where("__touched").drop("__touched").join(cuts, "__row", "left")
+    touched, same = split_rows(keyed, "__row", membership_filter(cuts, "__row"))
+    same = same.withColumn("removed_words", F.lit(0))
+    joined = touched.join(cuts, "__row", "left")
 
     def cut(rows):
         texts, ranges = rows.field(0), rows.field(1)

@@ -71,3 +71,13 @@ def membership_filter(df: DataFrame, column: str) -> Callable[[np.ndarray], np.n
         return (shared.value[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1
 
     return test
+
+
+def split_rows(df: DataFrame, column: str, test: Callable[[np.ndarray], np.ndarray]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose BIGINT ``column`` passes a membership filter, and the others.
+
+    Only the first need a join; the others keep their partitions.
+    """
+    name = "__passes"
+    marked = add_columns(df, column, f"{name} boolean", lambda keys: iter([[pa.array(test(keys.to_numpy()))]]))
+    return marked.where(name).drop(name), marked.where(f"not {name}").drop(name)
