@@ -19,6 +19,7 @@ comparisons as it has members, not their square.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 from math import exp, sqrt
 
 import numpy as np
@@ -225,8 +226,8 @@ def set_components(texts: DataFrame, sized: DataFrame, words: int, percent: int)
     sets = stored(_needed_sets(texts, shared, words), "sets")
 
     components, links = None, None
-    for way in ("first", "drawn", "drawn", "all"):
-        pairs = _candidates(shared, components, way, percent)
+    for way in ("first", "closest", "closest", "all"):
+        pairs = _candidates(shared, sets, components, way, percent)
         if pairs is None:
             break
         found = _verified(pairs, sets, percent)
@@ -236,7 +237,7 @@ def set_components(texts: DataFrame, sized: DataFrame, words: int, percent: int)
 
 
 def _needed_sets(texts: DataFrame, shared: DataFrame, words: int) -> DataFrame:
-    """The shingles of the sets that share a signature: ``key`` and ``shingles``, packed and ascending."""
+    """The sets that share a signature: ``key``, ``shingles`` (packed, ascending) and ``sketch``."""
     needed = membership_filter(shared, "key")
 
     def pack(batches):
@@ -245,18 +246,21 @@ def _needed_sets(texts: DataFrame, shared: DataFrame, words: int) -> DataFrame:
             for key, shingles in _sets(batch.column(0), words):
                 if key not in seen and needed(np.array([key]))[0]:
                     seen.add(key)
-                    yield pa.RecordBatch.from_arrays([pa.array([key]), pa.array([shingles.tobytes()], pa.binary())], ["key", "shingles"])
+                    values = [pa.array([x], pa.binary()) for x in (shingles.tobytes(), sketch(shingles))]
+                    yield pa.RecordBatch.from_arrays([pa.array([key]), *values], ["key", "shingles", "sketch"])
 
-    packed = texts.select("text").mapInArrow(pack, "key long, shingles binary")
+    packed = texts.select("text").mapInArrow(pack, "key long, shingles binary, sketch binary")
     return packed.join(shared.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
 
 
-def _candidates(shared: DataFrame, components: DataFrame | None, way: str, percent: int) -> DataFrame | None:
+def _candidates(shared: DataFrame, sets: DataFrame, components: DataFrame | None, way: str, percent: int) -> DataFrame | None:
     """Pairs (``a``, ``b``) of sets that share a signature and aren't known to be connected.
 
-    The ways "first" and "drawn" pair a signature's sets with one of them, the
-    smallest or one that depends on the signature; "all" pairs each with each
-    that is in another component. None if every signature's sets are connected.
+    The ways "first" and "closest" give each set one partner, so they make no
+    more pairs than there are sets: the smallest set that its signatures lead
+    to, or the likeliest by its sketch. "all" takes every pair in different
+    components that the sketches allow. None if all of each signature's sets
+    are connected.
     """
     filed = shared.withColumn("component", F.col("key"))
     if components is not None:
@@ -267,13 +271,69 @@ def _candidates(shared: DataFrame, components: DataFrame | None, way: str, perce
         filed = stored(filed.withColumn("apart", apart).where("apart").drop("apart"), "apart")
         if filed.isEmpty():
             return None
-    order = F.xxhash64("key", "signature") if way == "drawn" else F.col("key")
-    fields = F.struct("key", "size", "component")
-    others = filed if way == "all" else filed.groupBy("signature").agg(F.min_by(fields, order).alias("o")).select("signature", "o.*")
-    others = others.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("key", "size", "component")))
-    pairs = filed.join(others, "signature").where("component != other_component")
-    pairs = pairs.where(F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
-    return pairs.select(F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b")).distinct()
+    if way == "first":
+        others = filed.groupBy("signature").agg(F.min_by(F.struct("key", "size"), "key").alias("o"))
+        others = others.select("signature", F.col("o.key").alias("b"), F.col("o.size").alias("other"))
+        pairs = filed.withColumnRenamed("key", "a").join(others, "signature").where("a != b")
+        pairs = pairs.where(F.least("size", "other") * 100 >= F.greatest("size", "other") * percent).select("a", "b", F.col("b").alias("away"))
+    else:
+        sketched = filed.join(sets.select("key", "sketch"), "key").repartition("signature").sortWithinPartitions("signature")
+        pairs = _compare_sketches(sketched, percent, way == "closest")
+    if way != "all":
+        pairs = pairs.groupBy("a").agg(F.min_by("b", "away").alias("b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def sketch(shingles: np.ndarray) -> bytes:
+    """For each of 512 buckets, whether it holds an odd number of shingles.
+
+    A shingle that only one of two sets holds changes one bit, so the sets
+    differ in at least as many shingles as their sketches do in bits.
+    """
+    return np.packbits(np.bincount((mix(shingles) & np.uint64(511)).astype(np.int64), minlength=512) & 1).tobytes()
+
+
+def _compare_sketches(filed: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs within each signature, in different components, that sizes and sketches don't rule out.
+
+    Rows come sorted by signature. A signature's sets are compared in blocks,
+    inside the task; only possible links leave it, with the bits that differ as
+    ``away``: all of them once, or each set's ``closest``.
+    """
+    names = ["signature", "key", "size", "component", "sketch"]
+
+    def pairs_of(keys, sizes, components, sketches):
+        for first in range(0, len(keys), 256):
+            part = slice(first, first + 256)
+            bits = sum(np.bitwise_count(sketches[part, None, word] ^ sketches[None, :, word]).astype(np.int32) for word in range(8))
+            both = sizes[part, None] + sizes
+            near = (bits <= both * (100 - percent) // (100 + percent)) & (components[part, None] != components)
+            near &= np.minimum(sizes[part, None], sizes) * 100 >= np.maximum(sizes[part, None], sizes) * percent
+            if closest:
+                b = np.where(near, bits, 513).argmin(1)
+                a = np.flatnonzero(near[np.arange(len(b)), b])
+                b = b[a]
+            else:
+                a, b = np.nonzero(near & (keys[part, None] < keys))
+            yield keys[first + a], keys[b], bits[a, b].astype(np.int64)
+
+    def compare(batches):
+        rest: list[pa.Table] = []
+        for batch in chain(batches, [None]):
+            table = pa.concat_tables(rest + ([pa.Table.from_batches([batch])] if batch is not None else [])) if rest or batch is not None else None
+            if table is None or not len(table):
+                continue
+            signature, keys, sizes, components = (table[c].to_numpy().astype(np.int64) for c in names[:4])
+            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(-1, 8)
+            bounds = np.concatenate(([0], np.flatnonzero(np.diff(signature)) + 1, [len(signature)]))
+            if batch is not None:  # the last signature may go on in the next batch
+                rest = [table.slice(int(bounds[-2]))]
+                bounds = bounds[:-1]
+            found = [pair for a, b in zip(bounds, bounds[1:]) for pair in pairs_of(keys[a:b], sizes[a:b], components[a:b], sketches[a:b])]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b", "away"])
+
+    return filed.select(*names).mapInArrow(compare, "a long, b long, away long")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
