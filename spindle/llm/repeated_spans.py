@@ -108,7 +108,7 @@ def remove_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_
     occurrences = _span_rows(keyed, text_column, membership_filter(repeated, "span")).join(repeated, "span")
     later = occurrences.where("__row != first_row or start != first_start")
     # A document's own spans are at most as many as its sentences.
-    cuts = later.groupBy("__row").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+    cuts = later.groupBy("__row").agg(F.collect_set(F.struct("start", "end")).alias("__cuts"))
     cuts = stored(cuts, "cuts")
     touched, same = split_rows(keyed, "__row", membership_filter(cuts, "__row"))
     same = same.withColumn("removed_words", F.lit(0))
@@ -136,7 +136,7 @@ def remove_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_
                     removed.append(0)
             yield [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(removed, pa.int32())]
 
-    source = joined.withColumn("__cut", F.struct(F.col(text_column).alias("text"), "cuts")).drop("cuts")
+    source = joined.withColumn("__cut", F.struct(F.col(text_column).alias("text"), "__cuts")).drop("__cuts")
     changed = add_columns(source, "__cut", f"`{text_column}` string, removed_words int", cut).drop("__cut")
     result = same.unionByName(changed)
     if "n_chars" in documents.columns:
