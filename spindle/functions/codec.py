@@ -28,7 +28,7 @@ def parse_json(text: Column | str, schema: StructType) -> Column:
     does not fit its type is NULL while the other fields are kept; input that
     is not a JSON object gives a struct of NULLs (or NULL).
     """
-    return F.from_json(_col(text), schema)
+    return F.from_json(_col(text), schema, {"allowSingleQuotes": "false"})
 
 
 def event_time(text: Column | str, strict: bool = True, fmt: str = WIRE_TIME_FORMAT) -> Column:
@@ -36,11 +36,14 @@ def event_time(text: Column | str, strict: bool = True, fmt: str = WIRE_TIME_FOR
 
     ``strict`` fails the job on any non-null string that does not match the
     pattern exactly (ANSI ``to_timestamp``); otherwise such strings give NULL.
+    A year with a sign, which Spark's patterns accept, does not match.
     """
     c = _col(text)
+    signed = F.substring(c, 1, 1).isin("+", "-")
     if strict:
-        return F.to_timestamp(c, fmt)
-    return F.try_to_timestamp(c, F.lit(fmt))
+        # A question mark before the sign makes the parser refuse and quote the string.
+        return F.to_timestamp(F.when(signed, F.concat(F.lit("?"), c)).otherwise(c), fmt)
+    return F.try_to_timestamp(F.when(~signed, c), F.lit(fmt))
 
 
 def wire_time(ts: Column | str, fmt: str = WIRE_TIME_FORMAT) -> Column:

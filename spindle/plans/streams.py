@@ -7,8 +7,10 @@ Sinks and checkpoints live in a new folder under the checkpoint root.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from spindle.operators.aggregates import hourly_level_counts
 from spindle.operators.log_table import violation_tests, violations_column
@@ -63,6 +65,18 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _read_written(path: str, written: DataFrame) -> DataFrame:
+    """What a sink wrote of ``written``; no rows if it never got any."""
+    spark = written.sparkSession
+    schema = StructType([*written.schema.fields, StructField("batch_id", LongType())])
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_message_stream(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """Every message delivered once with its envelope; offset gaps do not stop it."""
     root = work_dir(spark, "message-stream")
@@ -165,7 +179,7 @@ def alert_stream_to_sink(spark: SparkSession, folder: str, servers: str | None =
     root = work_dir(spark, "alert-stream")
     alerts = filter_alerts(graded_stream(topic_stream(spark, folder, servers=servers), strict=False))
     run_pipeline(alerts, {"alerts": BatchWriter(ParquetBatchSink(f"{root}/alerts"), name="alerts")}, f"{root}/_checkpoints")
-    return _read(spark, f"{root}/alerts").select(
+    return _read_written(f"{root}/alerts", alerts).select(
         "seq", "machine_id", "rpm", "bearing_temperature", "timestamp", "anomaly_level", "alert_message"
     )
 
@@ -197,12 +211,13 @@ def telemetry_stream_quarantine(spark: SparkSession, folder: str, servers: str |
     root = work_dir(spark, "stream-quarantine")
     stream = topic_stream(spark, folder, servers=servers).withColumn("raw_value", F.make_valid_utf8(F.col("value").cast("string")))
     graded = graded_stream(stream, strict=False, keep=("seq", "raw_value"))
-    run_pipeline(quarantine_routes(graded), {"routed": BatchWriter(QuarantineSink(root), name="routed")}, f"{root}/_checkpoints")
+    routed = quarantine_routes(graded)
+    run_pipeline(routed, {"routed": BatchWriter(QuarantineSink(root), name="routed")}, f"{root}/_checkpoints")
     cols = ["seq", "machine_id", "rpm", "bearing_temperature", "timestamp", "anomaly_level", "alert_message"]
-    log = _read(spark, f"{root}/log").select(
+    log = _read_written(f"{root}/log", routed).select(
         *cols, F.lit("log").alias("routed_to"), F.lit(None).cast("string").alias("reason"), F.lit(None).cast("string").alias("raw_value")
     )
-    quarantine = _read(spark, f"{root}/quarantine").select(*cols, "routed_to", "reason", "raw_value")
+    quarantine = _read_written(f"{root}/quarantine", routed).select(*cols, "routed_to", "reason", "raw_value")
     return log.unionByName(quarantine)
 
 
