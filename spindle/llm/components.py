@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindle.llm.tables import stored
+from spindle.llm.tables import merged, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,23 +15,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     each step every node that sees a smaller one hangs itself and its larger
     neighbours below the smallest it sees; paths shorten until only stars are
     left, after a number of steps that grows with the logarithm of their
-    length. Each step is written to the shared folder.
+    length. Each step is written to the shared folder; ``edges`` is read more
+    than once, so it should be stored as well.
     """
-    edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before = None
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    before, rows = None, edges.count()
     while True:
         # Every node tells its larger neighbours about the smallest node it sees, itself included ...
-        both = edges.union(edges.select("b", "a"))
+        edges = merged(edges, rows)
+        both = merged(edges.union(edges.select("b", "a")), rows)
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         larger = edges.select(F.col("b").alias("a"), F.col("a").alias("other"))
-        linked = larger.join(lowest, "a").select(F.col("other").alias("a"), F.col("low").alias("b")).distinct()
+        linked = merged(larger.join(lowest, "a").select(F.col("other").alias("a"), F.col("low").alias("b")), rows)
+        linked = merged(linked.distinct(), rows)
         # ... and ties those it has heard of to the smallest of them.
         lowest = linked.groupBy("a").agg(F.min("b").alias("low"))
         tied = linked.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = stored(tied.union(lowest).distinct(), "edges")
+        edges = stored(merged(merged(tied.union(lowest), rows).distinct(), rows), "edges")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
-        before = state
+        before, rows = state, state[0]

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from spindle.llm.components import connected_components
 from spindle.llm.hashed_text import hashed_words, mix, shingle_set
-from spindle.llm.tables import add_columns, membership_filter, split_rows, stored
+from spindle.llm.tables import add_columns, membership_filter, merged, split_rows, stored
 
 # A band's largest size is so many times its smallest.
 BAND_RATIO = 1.3
@@ -225,13 +225,14 @@ def set_components(texts: DataFrame, sized: DataFrame, words: int, percent: int)
     shared = stored(filed.withColumn("several", several).where("several").drop("several").distinct(), "shared")
     sets = stored(_needed_sets(texts, shared, words), "sets")
 
-    components, links = None, None
+    components, rows = None, shared.count()
     for way in ("first", "closest", "closest", "all"):
-        pairs = _candidates(shared, sets, components, way, percent)
+        pairs = _candidates(shared, sets, components, way, percent, rows)
         if pairs is None:
             break
-        found = _verified(pairs, sets, percent)
-        links = found if links is None else links.union(found)
+        links = _verified(pairs, sets, percent, rows)
+        if components is not None:  # what is connected already, as one link per set
+            links = links.union(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
         components = connected_components(links)
     return components
 
@@ -253,14 +254,14 @@ def _needed_sets(texts: DataFrame, shared: DataFrame, words: int) -> DataFrame:
     return packed.join(shared.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
 
 
-def _candidates(shared: DataFrame, sets: DataFrame, components: DataFrame | None, way: str, percent: int) -> DataFrame | None:
+def _candidates(shared: DataFrame, sets: DataFrame, components: DataFrame | None, way: str, percent: int, rows: int) -> DataFrame | None:
     """Pairs (``a``, ``b``) of sets that share a signature and aren't known to be connected.
 
     The ways "first" and "closest" give each set one partner, so they make no
     more pairs than there are sets: the smallest set that its signatures lead
     to, or the likeliest by its sketch. "all" takes every pair in different
     components that the sketches allow. None if all of each signature's sets
-    are connected.
+    are connected. ``rows`` is the number of signatures in ``shared``.
     """
     filed = shared.withColumn("component", F.col("key"))
     if components is not None:
@@ -268,7 +269,7 @@ def _candidates(shared: DataFrame, sets: DataFrame, components: DataFrame | None
         filed = grouped.select("signature", "key", "size", F.coalesce("component", "key").alias("component"))
         same = W.partitionBy("signature")
         apart = F.min("component").over(same) != F.max("component").over(same)
-        filed = stored(filed.withColumn("apart", apart).where("apart").drop("apart"), "apart")
+        filed = stored(merged(filed.withColumn("apart", apart).where("apart").drop("apart"), rows), "apart")
         if filed.isEmpty():
             return None
     if way == "first":
@@ -277,10 +278,10 @@ def _candidates(shared: DataFrame, sets: DataFrame, components: DataFrame | None
         pairs = filed.withColumnRenamed("key", "a").join(others, "signature").where("a != b")
         pairs = pairs.where(F.least("size", "other") * 100 >= F.greatest("size", "other") * percent).select("a", "b", F.col("b").alias("away"))
     else:
-        sketched = filed.join(sets.select("key", "sketch"), "key").repartition("signature").sortWithinPartitions("signature")
-        pairs = _compare_sketches(sketched, percent, way == "closest")
+        sketched = merged(merged(filed.join(sets.select("key", "sketch"), "key"), rows).repartition("signature"), rows)
+        pairs = _compare_sketches(sketched.sortWithinPartitions("signature"), percent, way == "closest")
     if way != "all":
-        pairs = pairs.groupBy("a").agg(F.min_by("b", "away").alias("b"))
+        pairs = merged(merged(pairs, rows).groupBy("a").agg(F.min_by("b", "away").alias("b")), rows)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -336,7 +337,7 @@ def _compare_sketches(filed: DataFrame, percent: int, closest: bool) -> DataFram
     return filed.select(*names).mapInArrow(compare, "a long, b long, away long")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int, rows: int) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("key").alias("b"), F.col("shingles").alias("right"))
@@ -350,4 +351,5 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 similar.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    return stored(pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long"), "links")
+    both = merged(merged(merged(pairs, rows).join(left, "a"), rows).join(right, "b"), rows)
+    return stored(both.mapInArrow(compare, "a long, b long"), "links")

@@ -14,6 +14,8 @@ from spindle.session import work_dir
 
 # Bits of a membership filter: 16 MB, whatever the number of keys.
 _FILTER_BITS = 1 << 27
+# Rows of a few numbers that are worth a task of their own.
+_TASK_ROWS = 1 << 15
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -23,6 +25,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def merged(df: DataFrame, rows: int) -> DataFrame:
+    """Merge the partitions of a DataFrame of about ``rows`` narrow rows into as few tasks as they are worth.
+
+    Adaptive execution does so too, but not where a session turns it off, and
+    jobs of many small steps would then spend their time on empty tasks.
+    Never makes more partitions, so it changes nothing for large data.
+    """
+    return df.coalesce(1 + rows // _TASK_ROWS)
+
+
 def add_columns(df: DataFrame, column: str, fields: str, make: Callable[[pa.Array], Iterator[list[pa.Array]]]) -> DataFrame:
     """Add columns computed from ``column`` in Arrow batches, keeping all others.
 
