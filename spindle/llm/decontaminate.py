@@ -42,14 +42,19 @@ def _block(prints: np.ndarray, start: int, bits: int) -> np.ndarray:
     return (prints >> np.uint64(start)).astype(np.int64) & ((1 << bits) - 1)
 
 
-def simhashes(words: np.ndarray, size: int) -> np.ndarray:
-    """Fingerprints of every window of ``size`` words: bit b is the majority of the words' bits b."""
-    if len(words) < size:
-        return np.zeros(0, np.uint64)
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.zeros((len(words) + 1, 64), np.uint8)  # modulo 256, which suffices for windows under 256 words
+def bit_sums(words: np.ndarray) -> np.ndarray:
+    """How many of the words before each place have bit b set, modulo 256; that suffices for windows under 256 words."""
+    bits = np.unpackbits(np.ascontiguousarray(words).view(np.uint8).reshape(-1, 8), axis=1)
+    sums = np.zeros((len(words) + 1, 64), np.uint8)
     np.cumsum(bits, axis=0, dtype=np.uint8, out=sums[1:])
-    return np.packbits((sums[size:] - sums[:-size]) > size // 2, axis=1).view(np.uint64).ravel()
+    return sums
+
+
+def simhashes(sums: np.ndarray, size: int) -> np.ndarray:
+    """Fingerprints of every window of ``size`` words, from their ``bit_sums``: bit b is the majority of the words' bits b."""
+    if len(sums) <= size:
+        return np.zeros(0, np.uint64)
+    return np.packbits((sums[size:] - sums[:-size]) > size // 2).view(np.uint64)
 
 
 def weighted_similarity(left: np.ndarray, right: np.ndarray) -> float:
@@ -77,7 +82,7 @@ class BenchmarkIndex:
         self.sizes = {size: self._blocks(size, np.array(items)) for size, items in by_size.items()}
 
     def _blocks(self, size: int, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        prints = np.array([simhashes(self.words[i][:size], size)[0] for i in items], np.uint64)
+        prints = np.array([simhashes(bit_sums(self.words[i][:size]), size)[0] for i in items], np.uint64)
         tables = []
         for start, bits in BLOCKS:
             flips = [sum(1 << b for b in f) for n in range(RADIUS // len(BLOCKS) + 1) for f in combinations(range(bits), n)]
@@ -93,8 +98,9 @@ class BenchmarkIndex:
         ``rows`` holds each word's text and ``ends`` where each text's words end.
         """
         found: dict[tuple[int, int], tuple[int, float]] = {}
+        sums = bit_sums(words)
         for size, (items, prints, tables) in self.sizes.items():
-            windows = simhashes(words, size)
+            windows = simhashes(sums, size)
             near = np.zeros(len(windows), bool)
             for (start, bits), known in zip(BLOCKS, tables):
                 near |= known[_block(windows, start, bits)]
