@@ -1,11 +1,11 @@
 """Benchmark decontamination: documents that hold a benchmark item's text.
 
-Every window of a document that is as long as an item gets a SimHash, a
-64-bit fingerprint in which similar windows differ in few bits. Fingerprints
-are cut into blocks: two of them that differ in at most ``RADIUS`` bits differ
-in at most ``RADIUS // 3`` bits of some block, so looking up each block
-with that many bits flipped finds every pair within the radius. Candidates are
-verified by the exact weighted similarity of their word shingles.
+An item is in a document if a window of the document, as long as the item,
+reaches ``SIMILARITY``: the weighted Jaccard similarity of their word shingles.
+Such a window lacks at most a fixed share of the item's shingles, so it holds
+one of any choice of slightly more than that. These seeds are looked up at
+every place of a document, and around each one found every window is compared
+exactly. No window that is similar enough is missed.
 
 The benchmark must be small enough for a worker's memory (about 50 bytes a
 word); the documents are read once, in place, and never shuffled.
@@ -14,8 +14,6 @@ word); the documents are read once, in place, and never shuffled.
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,98 +23,109 @@ from pyspark.sql import functions as F
 from spindle.llm.hashed_text import hashed_words, shingle_hashes
 from spindle.llm.tables import add_columns
 
-RADIUS = 8
-# First bit and number of bits of each block.
-BLOCKS = ((0, 21), (21, 21), (42, 22))
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Window sizes in words; an item is looked up by its leading words of the largest size that fits.
-SIZES = (5, 7, 10, 14, 20, 28, 40, 56, 80, 112, 160, 224)
 # Bytes of benchmark text that are searched at once.
 PART_BYTES = 16 << 20
 
 _HITS = pa.list_(pa.struct([("item_id", pa.int64()), ("first_word", pa.int32()), ("similarity", pa.float64())]))
 
 
-def _block(prints: np.ndarray, start: int, bits: int) -> np.ndarray:
-    return (prints >> np.uint64(start)).astype(np.int64) & ((1 << bits) - 1)
-
-
-def bit_sums(words: np.ndarray) -> np.ndarray:
-    """How many of the words before each place have bit b set, modulo 256; that suffices for windows under 256 words."""
-    bits = np.unpackbits(np.ascontiguousarray(words).view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.zeros((len(words) + 1, 64), np.uint8)
-    np.cumsum(bits, axis=0, dtype=np.uint8, out=sums[1:])
-    return sums
-
-
-def simhashes(sums: np.ndarray, size: int) -> np.ndarray:
-    """Fingerprints of every window of ``size`` words, from their ``bit_sums``: bit b is the majority of the words' bits b."""
-    if len(sums) <= size:
-        return np.zeros(0, np.uint64)
-    return np.packbits((sums[size:] - sums[:-size]) > size // 2).view(np.uint64)
-
-
-def weighted_similarity(left: np.ndarray, right: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two texts' shingles, each counted as often as it occurs."""
-    shingles, inverse = np.unique(np.concatenate([left, right]), return_inverse=True)
-    a = np.bincount(inverse[: len(left)], minlength=len(shingles))
-    b = np.bincount(inverse[len(left) :], minlength=len(shingles))
-    return float(np.minimum(a, b).sum() / max(np.maximum(a, b).sum(), 1))
-
-
 class BenchmarkIndex:
-    """Fingerprints of benchmark items by window size, with their lookup blocks."""
+    """Benchmark items by their seeds: shingles of which every similar window holds one."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.ids, self.words = [], []
+        self.ids, self.sizes, self.shingles = [], [], []
         for chunk in hashed_words(pa.array([text for _, text in items], pa.string())):
             for row in range(chunk.last - chunk.first):
                 words = chunk.hashes[chunk.bounds[row] : chunk.bounds[row + 1]]
                 if len(words):
                     self.ids.append(items[chunk.first + row][0])
-                    self.words.append(words)
-        by_size = defaultdict(list)
-        for item, words in enumerate(self.words):
-            by_size[max((s for s in SIZES if s <= len(words)), default=len(words))].append(item)
-        self.sizes = {size: self._blocks(size, np.array(items)) for size, items in by_size.items()}
-
-    def _blocks(self, size: int, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        prints = np.array([simhashes(bit_sums(self.words[i][:size]), size)[0] for i in items], np.uint64)
-        tables = []
-        for start, bits in BLOCKS:
-            flips = [sum(1 << b for b in f) for n in range(RADIUS // len(BLOCKS) + 1) for f in combinations(range(bits), n)]
-            known = np.zeros(1 << bits, bool)
-            for value in _block(prints, start, bits):
-                known[value ^ np.array(flips)] = True
-            tables.append(known)
-        return items, prints, tables
-
-    def matches(self, words: np.ndarray, rows: np.ndarray, ends: np.ndarray) -> dict[tuple[int, int], tuple[int, float]]:
+                    self.sizes.append(len(words))
+                    self.shingles.append(np.unique(shingle_hashes(words, SHINGLE_WORDS), return_counts=True))
+        # Items shorter than a shingle are one shingle of their own length.
+        self.seeds = {}
+        for width in {min(size, SHINGLE_WORDS) for size in self.sizes}:
+            self.seeds[width] = self._seeds([i for i, size in enumerate(self.sizes) if min(size, SHINGLE_WORDS) == width])
+
+    def _seeds(self, items: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A filter of the seeds' low bits, the seeds in order, and the item of each."""
+        known, uses = np.unique(np.concatenate([self.shingles[i][0] for i in items]), return_counts=True)
+        seeds, owners = [], []
+        for item in items:
+            shingles, counts = self.shingles[item]
+            # The fewest items share the first ones, so few places of a document fit by chance.
+            order = np.argsort(uses[np.searchsorted(known, shingles)], kind="stable")
+            missing = int(counts.sum() * (1 - SIMILARITY) + 1e-6)
+            needed = np.searchsorted(np.cumsum(counts[order]), missing, side="right") + 1
+            seeds.append(shingles[order[:needed]])
+            owners.append(np.full(needed, item))
+        seeds, owners = np.concatenate(seeds), np.concatenate(owners)
+        order = np.argsort(seeds, kind="stable")
+        low = np.zeros(1 << (16 * len(seeds)).bit_length(), bool)
+        low[(seeds & np.uint64(len(low) - 1)).astype(np.int64)] = True
+        return low, seeds[order], owners[order]
+
+    def matches(self, words: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[int, float]]:
         """Items found in texts whose words follow each other: (row, item) to first word and similarity.
 
-        ``rows`` holds each word's text and ``ends`` where each text's words end.
+        ``rows`` holds each word's text; text i has the words from ``bounds[i]`` to ``bounds[i + 1]``.
         """
         found: dict[tuple[int, int], tuple[int, float]] = {}
-        sums = bit_sums(words)
-        for size, (items, prints, tables) in self.sizes.items():
-            windows = simhashes(sums, size)
-            near = np.zeros(len(windows), bool)
-            for (start, bits), known in zip(BLOCKS, tables):
-                near |= known[_block(windows, start, bits)]
-            near &= rows[: len(windows)] == rows[size - 1 :][: len(windows)]
-            starts = np.flatnonzero(near)
-            for first in range(0, len(starts), 4096):
-                part = starts[first : first + 4096]
-                for at, column in zip(*np.nonzero(np.bitwise_count(windows[part, None] ^ prints) <= RADIUS)):
-                    item, start = int(items[column]), int(part[at])
-                    own, key = self.words[item], (int(rows[start]), int(items[column]))
-                    here = words[start : min(start + len(own), ends[key[0]])]
-                    score = weighted_similarity(shingle_hashes(here, SHINGLE_WORDS), shingle_hashes(own, SHINGLE_WORDS))
-                    if score >= SIMILARITY and score > found.get(key, (0, 0.0))[1]:
-                        found[key] = (start, score)
+        for width, (low, seeds, owners) in self.seeds.items():
+            if len(words) < width:
+                continue
+            shingles = shingle_hashes(words, width)
+            places = np.flatnonzero(low[(shingles & np.uint64(len(low) - 1)).astype(np.int64)])
+            places = places[rows[places] == rows[places + width - 1]]
+            first = np.searchsorted(seeds, shingles[places])
+            counts = np.searchsorted(seeds, shingles[places], side="right") - first
+            if not counts.sum():
+                continue
+            item = owners[np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+            places = np.repeat(places, counts)
+            order = np.lexsort((places, item, rows[places]))
+            item, places = item[order], places[order]
+            text = rows[places]
+            starts = np.flatnonzero(np.concatenate(([True], (item[1:] != item[:-1]) | (text[1:] != text[:-1]))))
+            for a, b in zip(starts, np.append(starts[1:], len(places)) - 1):
+                row, own = int(text[a]), int(item[a])
+                best = self._best_window(own, width, shingles, places[a], places[b], bounds[row], bounds[row + 1])
+                if best[1] >= SIMILARITY:
+                    found[row, own] = best
         return found
 
+    def _best_window(
+        self, item: int, width: int, shingles: np.ndarray, first: int, last: int, begin: int, end: int
+    ) -> tuple[int, float]:
+        """First word and similarity of the window most similar to ``item``, the earliest of equals.
+
+        Compares all windows that reach the shingles ``first`` to ``last`` of
+        the text from word ``begin`` to ``end``; what lies outside the text is cut off.
+        """
+        own, counts = self.shingles[item]
+        size, total = self.sizes[item], counts.sum()
+        reach = size - width
+        low = first - reach
+        starts = np.arange(low, last + 1)
+        here = shingles[max(low, begin) : min(last + reach, end - width) + 1]
+        kind = np.minimum(np.searchsorted(own, here), len(own) - 1)
+        places = np.flatnonzero(own[kind] == here)
+        places = places[np.argsort(kind[places], kind="stable")]
+        kind, places = kind[places], places + max(low, begin)
+        # A shingle counts in a window as often as in the item: not where as many earlier ones are inside.
+        earlier = np.arange(len(places)) - counts[kind]
+        full = (earlier >= 0) & (kind[earlier] == kind)
+        since = np.maximum(places - reach, np.where(full, places[earlier] + 1, low))
+        since = np.maximum(since, low)
+        steps = np.bincount(since - low, minlength=len(starts) + 1)[: len(starts)].astype(np.int64)
+        steps -= np.bincount(np.minimum(places + 1 - low, len(starts)), minlength=len(starts) + 1)[: len(starts)]
+        shared = np.cumsum(steps)
+        held = np.minimum(starts + size, end) - np.maximum(starts, begin) - width + 1
+        scores = shared / (total + held - shared)
+        best = int(np.argmax(scores))
+        return int(max(starts[best], begin)), float(scores[best])
+
 
 # The index that this worker built last, under its key.
 _built: dict[str, BenchmarkIndex] = {}
@@ -147,9 +156,9 @@ def find_benchmark_items(
                 _built.clear()
                 _built[key] = BenchmarkIndex(shared.value)
             index = _built[key]
-            for words in hashed_words(texts, limit=1 << 18):
+            for words in hashed_words(texts):
                 hits = [[] for _ in range(words.last - words.first)]
-                for (row, item), (start, score) in index.matches(words.hashes, words.rows(), words.bounds[1:]).items():
+                for (row, item), (start, score) in index.matches(words.hashes, words.rows(), words.bounds).items():
                     hits[row].append({"item_id": index.ids[item], "first_word": start - int(words.bounds[row]), "similarity": score})
                 yield [pa.array([sorted(h, key=lambda x: x["item_id"]) for h in hits], _HITS)]
 
