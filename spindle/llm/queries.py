@@ -42,8 +42,8 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_model(documents: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """The quality model fitted on documents that are labelled as good."""
-    good = labelled_sample(documents, labels, "quality", quality.TRUSTED_ROWS, F.col("quality") == 1)
-    return quality.fit_quality(good)
+    good = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
+    return quality.fit_quality(documents, good)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
