@@ -1,12 +1,14 @@
-"""Substring deduplication over sliding spans of sentences.
+"""Substring deduplication over sliding spans of words.
 
-Every run of consecutive sentences is hashed. Where a run occurs more than
-once anywhere in the corpus, its sentences stay at the first place (smallest
-document id, then position) and are removed at all others.
+Texts are cut into short pieces, and every run of pieces with enough words is
+hashed. Where a run occurs more than once anywhere in the corpus, its words
+stay at the first place (smallest document id, then position) and are removed
+at all others.
 
-Sentences end at ``.``, ``!`` or ``?`` before white space, and at line ends. A
-sentence of more than ``LONG_SENTENCE`` words is cut after words that a hash
-picks, so that equal passages are cut alike wherever they stand.
+A piece ends at a word that ends in ``.``, ``!`` or ``?``, and at the word with
+the least hash of any ``CUT_WORDS`` in a row. So equal passages are cut alike
+wherever they stand, and any of ``SPAN_WORDS + 4 * CUT_WORDS - 2`` words holds
+a run that is found.
 """
 
 from __future__ import annotations
@@ -19,42 +21,46 @@ from pyspark.sql import functions as F
 from spindle.llm.hashed_text import HashedWords, hashed_words, mix
 from spindle.llm.tables import add_columns, membership_filter, split_rows, stored
 
-# A span is the shortest run of at least so many sentences with at least so many words.
-SPAN_SENTENCES = 3
+# A span is the shortest run of pieces with at least so many words.
 SPAN_WORDS = 20
-LONG_SENTENCE = 24
+CUT_WORDS = 8
 
 _ENDINGS = np.zeros(256, bool)
 _ENDINGS[[ord(c) for c in ".!?"]] = True
 _FACTOR = 0xD1342543DE82EF95
 
 
-def sentence_ends(words: HashedWords) -> np.ndarray:
-    """Whether each word of a chunk ends a sentence."""
-    lines = np.concatenate(([0], np.cumsum(words.data == ord("\n"))))
-    following = np.append(words.starts[1:], len(words.data))
-    ends = _ENDINGS[words.data[words.ends - 1]] | (lines[following] > lines[words.ends])
+def piece_ends(words: HashedWords) -> np.ndarray:
+    """Whether each word of a chunk ends a piece."""
+    ends = _ENDINGS[words.data[words.ends - 1]]
+    if len(ends) >= CUT_WORDS:
+        least = np.lib.stride_tricks.sliding_window_view(words.hashes, CUT_WORDS).argmin(1) + np.arange(len(ends) - CUT_WORDS + 1)
+        rows = words.rows()
+        ends[least[rows[: len(least)] == rows[CUT_WORDS - 1 :]]] = True
     last = words.bounds[1:][np.diff(words.bounds) > 0] - 1
     ends[last] = True
-    # Cut long sentences at about every eighth word.
-    stops = np.flatnonzero(ends)
-    sizes = np.diff(np.concatenate(([-1], stops)))
-    long = np.repeat(sizes > LONG_SENTENCE, sizes)
-    return ends | (long & (words.hashes % np.uint64(8) == 0))
+    return ends
 
 
 def spans(words: HashedWords) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The chunk's spans: hash, first word and end (exclusive), in text order."""
-    stops = np.flatnonzero(sentence_ends(words)) + 1
+    ends = piece_ends(words)
+    stops = np.flatnonzero(ends) + 1
     if not len(stops):
         return np.zeros(0, np.uint64), stops, stops
-    starts = np.concatenate(([0], stops[:-1]))
-    # The run from each sentence ends at the first sentence end that makes it long enough.
-    last = np.maximum(np.searchsorted(stops, starts + SPAN_WORDS), np.arange(len(stops)) + SPAN_SENTENCES - 1)
-    text_ends = np.repeat(words.bounds[1:], np.diff(words.bounds))[starts]
-    whole = last < len(stops)
-    starts, ends, text_ends = starts[whole], stops[last[whole]], text_ends[whole]
-    inside = ends <= text_ends
+    # A line's first word starts a span too, so that repeated lines go whole.
+    lines = np.concatenate(([0], np.cumsum(words.data == ord("\n"))))
+    ends[:-1] |= lines[words.starts[1:]] > lines[words.ends[:-1]]
+    starts = np.concatenate(([0], np.flatnonzero(ends[:-1]) + 1))
+    # The run from each start ends at the first piece end that makes it long enough.
+    last = np.searchsorted(stops, starts + SPAN_WORDS)
+    runs = starts[last < len(stops)] << 32 | stops[last[last < len(stops)]]
+    # The run to each sentence end starts as late as it can, so that repeated sentences go whole.
+    closes = np.flatnonzero(_ENDINGS[words.data[words.ends - 1]]) + 1
+    latest = np.searchsorted(starts, closes - SPAN_WORDS, side="right") - 1
+    runs = np.unique(np.concatenate([runs, starts[latest[latest >= 0]] << 32 | closes[latest >= 0]]))
+    starts, ends = runs >> 32, runs & 0xFFFFFFFF
+    inside = ends <= np.repeat(words.bounds[1:], np.diff(words.bounds))[starts]
     starts, ends = starts[inside], ends[inside]
     powers = np.full(len(words.hashes) + 1, _FACTOR, np.uint64)
     powers[0] = 1
@@ -92,10 +98,10 @@ def _span_rows(documents: DataFrame, text_column: str, keep=None) -> DataFrame:
 
 
 def remove_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Remove every sentence that a repeated span covers, but for the span's first place.
+    """Remove every word that a repeated span covers, but for the span's first place.
 
     Keeps all rows and columns and adds ``removed_words``. Untouched texts stay
-    as they are, null ones too; in others the kept sentences follow each other
+    as they are, null ones too; in others the kept words follow each other
     with their own white space. Of exact copies, all but one lose their spans.
     Rows that agree in id and text count as one document and are treated alike.
     An ``n_chars`` column, if there is one, is brought up to date.
@@ -107,7 +113,7 @@ def remove_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_
     repeated = stored(repeated.select("span", F.col("first.__row").alias("first_row"), F.col("first.start").alias("first_start")), "spans")
     occurrences = _span_rows(keyed, text_column, membership_filter(repeated, "span")).join(repeated, "span")
     later = occurrences.where("__row != first_row or start != first_start")
-    # A document's own spans are at most as many as its sentences.
+    # A document's own spans are at most two for each of its words.
     cuts = later.groupBy("__row").agg(F.collect_set(F.struct("start", "end")).alias("__cuts"))
     cuts = stored(cuts, "cuts")
     touched, same = split_rows(keyed, "__row", membership_filter(cuts, "__row"))
