@@ -54,11 +54,13 @@ def known_licences(spark: SparkSession) -> DataFrame:
     """Digests of the known licences and notices: ``licence_id``, ``digest``.
 
     A full text counts with and without its first line, the licence's name.
+    What follows ``~`` in a file's name tells wordings of one licence apart.
     """
     rows = [(licence, notice) for licence, notices in NOTICES.items() for notice in notices]
     for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
         text = path.read_text(encoding="utf-8").strip()
-        rows += [(path.stem, text), (path.stem, text.partition("\n")[2])]
+        licence = path.stem.partition("~")[0]
+        rows += [(licence, text), (licence, text.partition("\n")[2])]
     texts = spark.createDataFrame(rows, "licence_id string, text string")
     return texts.select("licence_id", digest(canonical_lines(F.col("text"))).alias("digest")).distinct()
 

@@ -73,6 +73,20 @@ def test_licences_are_known_in_any_spelling(documents):
     assert rows == {1: ("MIT", []), 2: (None, ["MIT"]), 3: ("MIT", ["MIT"]), 4: (None, []), 5: (None, []), 6: (None, [])}
 
 
+def test_common_full_texts_are_known(documents):
+    bsd = """Copyright (c) 2020, Me
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+%sTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n"
+    table = documents({1: bsd % "", 2: bsd % third})
+    known = known_licences(table.sparkSession)
+    assert {r.doc_id: r.licence_id for r in scan_licences(table, known).collect()} == {1: "BSD-2-Clause", 2: "BSD-3-Clause"}
+    assert {"LGPL-2.1", "Artistic-1.0-Perl"} <= {r.licence_id for r in known.collect()}
+    assert known.count() == known.select("digest").distinct().count()
+
+
 def test_url_rules_and_words(spark):
     urls = {
         1: "http://Shop.Example.com/en/x?q=1",
