@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.llm import bpe, decontaminate, language_model, licences, quality, repeated_spans, similarity_join, toxicity, url_filter, vector_search
+from spindle.llm import bpe, decontaminate, language_model, licences, quality, repeated_spans, sharding, similarity_join, toxicity, url_filter, vector_codes, vector_search
 from spindle.llm.samples import labelled_sample
+from spindle.llm.tables import join_groups, stored
 from spindle.llm.url_filter import Rule
 
 # The URL policy: unwanted sections of some hosts, and hosts that are always welcome.
@@ -119,3 +120,19 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of sixteen shards of equal size that group documents by metadata."""
+    documents = table(spark, folder, "documents")
+    placed = sharding.assign_shards(documents, ["source", "lang", "n_chars"], shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as a code of sixteen bytes, with its error and that of all embeddings of its label."""
+    codes, books = vector_codes.compress_vectors(table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    codes = stored(codes, "codes")
+    labels = stored(codes.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("rows")), "labels")
+    summed = join_groups(codes, labels, "label", "rows")
+    return summed.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,53 @@ from spindle.session import work_dir
 _FILTER_BITS = 1 << 27
 # Rows of a few numbers that are worth a task of their own.
 _TASK_ROWS = 1 << 15
+# A group with more than one in so many of all rows is joined without a shuffle.
+_LARGE_GROUP_SHARE = 1000
+
+# Folders that ``stored`` made, while the DataFrames that read them are in use.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back, cutting its lineage."""
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame | None) -> None:
+    """Delete the files of tables that ``stored`` returned and that nothing reads any more.
+
+    Long jobs would otherwise keep every step on disk. Other DataFrames,
+    derived ones included, are left alone.
+    """
+    for table in tables:
+        path = _folders.pop(table, None) if table is not None else None
+        if path:
+            context = table.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Left join of ``rows`` with one row per group, whatever the size of the largest group.
+
+    ``size`` names the column of ``groups`` that counts a group's rows; it is
+    not returned. The few groups that hold over a thousandth of all rows are
+    broadcast, so no task receives a whole one; the others are joined by key.
+    NULL is a key like any other. ``groups`` is read several times.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    is_large = F.col(size) * _LARGE_GROUP_SHARE > total
+    found = groups.withColumnRenamed(key, "__key")
+    large = F.broadcast(found.where(is_large).withColumn("__large", F.lit(True)))
+    same = F.col(key).eqNullSafe(F.col("__key"))
+    first = rows.join(large, same, "left")
+    in_large = first.where("__large").drop("__key", "__large", size)
+    others = first.where("__large is null").select(*rows.columns)
+    return in_large.unionByName(others.join(found.where(~is_large), same, "left").drop("__key", size))
 
 
 def merged(df: DataFrame, rows: int) -> DataFrame:
