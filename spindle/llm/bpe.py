@@ -33,7 +33,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Longest word, in bytes, that is merged by scanning.
 SCANNED_BYTES = 128
 # Words whose ids a worker keeps; then it starts afresh.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 100_000
 
 _NO_RANK = 1 << 62
 
@@ -50,25 +50,27 @@ class MergeRanks:
 
     A hash table in three layers: a pair that finds its slot taken moves on to
     the next layer. One integer holds a merge's rank and the joined part's id.
+    Each layer has about four times as many slots as it has pairs to place.
     """
 
     def __init__(self, merges: dict[int, int]):
         keys, values = np.array(list(merges), np.uint64), np.array(list(merges.values()), np.int64)
         self.layers = []
         while len(keys):
-            factor = np.uint64(0x9E3779B97F4A7C15 + 2 * len(self.layers))
-            slots = keys * factor >> np.uint64(44)
-            table_keys, table_values = np.zeros(1 << 20, np.uint64), np.full(1 << 20, _NO_RANK)
+            factor, bits = np.uint64(0x9E3779B97F4A7C15 + 2 * len(self.layers)), len(keys).bit_length() + 2
+            shift = np.uint64(64 - bits)
+            slots = keys * factor >> shift
+            table_keys, table_values = np.zeros(1 << bits, np.uint64), np.full(1 << bits, _NO_RANK)
             _, first = np.unique(slots, return_index=True)
             table_keys[slots[first]], table_values[slots[first]] = keys[first], values[first]
-            self.layers.append((factor, table_keys, table_values))
+            self.layers.append((factor, shift, table_keys, table_values))
             keys, values = np.delete(keys, first), np.delete(values, first)
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64)
         ranks = np.full(keys.shape, _NO_RANK)
-        for factor, table_keys, table_values in self.layers:
-            slots = keys * factor >> np.uint64(44)
+        for factor, shift, table_keys, table_values in self.layers:
+            slots = keys * factor >> shift
             np.copyto(ranks, table_values[slots], where=table_keys[slots] == keys)
         return ranks
 
@@ -197,16 +199,26 @@ def _tokenizer(vocabulary: str) -> WordTokenizer:
     return WordTokenizer(json.loads(vocabulary))
 
 
-def _list_parts(column: pa.Array, bytes_of: pa.Array, limit: int = 1 << 22):
+def _list_parts(column: pa.Array, bytes_of: pa.Array, limit: int = 1 << 21):
     lengths = np.asarray(pc.fill_null(pc.binary_length(bytes_of), 0), np.int64)
     for first, last in chunk_rows(np.concatenate(([0], np.cumsum(lengths))), limit):
         yield column.slice(first, last - first)
 
 
-def encode_texts(df: DataFrame, vocabulary_file: str, text_column: str = "text") -> DataFrame:
+def _joined_tokens(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """Each array's tokens joined by spaces; ids outside the vocabulary stand for empty text."""
+    flat = ids.flatten()
+    known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), flat, None)
+    bounds = np.concatenate(([0], np.cumsum(np.asarray(pc.list_value_length(ids), np.int64))))
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pc.fill_null(tokens.take(known), "")), " ")
+
+
+def encode_texts(df: DataFrame, vocabulary_file: str, text_column: str = "text", decode: bool = False) -> DataFrame:
     """Add ``token_ids`` (array of int), the whole text's ids; a null text counts as empty.
 
-    ``vocabulary_file`` is read once, on the driver, and sent to the workers.
+    With ``decode`` also add ``decoded``, the text that the ids stand for: one
+    pass then does both, with one vocabulary in memory. ``vocabulary_file`` is
+    read once, on the driver, and sent to the workers.
     """
     vocabulary = df.sparkSession.sparkContext.broadcast(Path(vocabulary_file).read_text(encoding="utf-8"))
 
@@ -215,9 +227,10 @@ def encode_texts(df: DataFrame, vocabulary_file: str, text_column: str = "text")
         for part in _list_parts(texts, texts):
             ids = tokenizer.encode([text or "" for text in part.to_pylist()])
             bounds = np.concatenate(([0], np.cumsum([len(i) // 4 for i in ids]))).astype(np.int32)
-            yield [pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(ids), np.int32)))]
+            found = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            yield [found, _joined_tokens(found, tokenizer.tokens)] if decode else [found]
 
-    return add_columns(df, text_column, "token_ids array<int>", make)
+    return add_columns(df, text_column, "token_ids array<int>" + ", decoded string" * decode, make)
 
 
 def decode_ids(df: DataFrame, vocabulary_file: str, ids_column: str = "token_ids") -> DataFrame:
@@ -232,11 +245,6 @@ def decode_ids(df: DataFrame, vocabulary_file: str, ids_column: str = "token_ids
         ids = pc.fill_null(ids, pa.scalar([], ids.type))
         lengths = np.asarray(pc.list_value_length(ids), np.int64)
         for first, last in chunk_rows(np.concatenate(([0], np.cumsum(lengths))), 1 << 20):
-            part = ids.slice(first, last - first)
-            flat = part.flatten()
-            known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), flat, None)
-            bounds = np.concatenate(([0], np.cumsum(lengths[first:last])))
-            words = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pc.fill_null(tokens.take(known), ""))
-            yield [pc.binary_join(words, " ")]
+            yield [_joined_tokens(ids.slice(first, last - first), tokens)]
 
     return add_columns(df, ids_column, "decoded string", make)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindle.llm.tables import merged, stored
+from spindle.llm.tables import discard, merged, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,11 +15,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     each step every node that sees a smaller one hangs itself and its larger
     neighbours below the smallest it sees; paths shorten until only stars are
     left, after a number of steps that grows with the logarithm of their
-    length. Each step is written to the shared folder; ``edges`` is read more
-    than once, so it should be stored as well.
+    length. Each step is written to the shared folder and deleted after the
+    next; ``edges`` is read more than once, so it should be stored as well.
     """
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    before, rows = None, edges.count()
+    before, rows, last = None, edges.count(), None
     while True:
         # Every node tells its larger neighbours about the smallest node it sees, itself included ...
         edges = merged(edges, rows)
@@ -33,8 +33,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         tied = linked.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = stored(merged(merged(tied.union(lowest), rows).distinct(), rows), "edges")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        discard(last)
         if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
-        before, rows = state, state[0]
+            ends = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            components = stored(merged(edges.toDF("node", "component").union(ends), rows), "components")
+            discard(edges)
+            return components
+        before, rows, last = state, state[0], edges

@@ -78,8 +78,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_and_decoded(documents: DataFrame) -> DataFrame:
     """Replace ``text`` by its token ids, their number, and digests of the ids and of the text they decode to."""
-    encoded = bpe.encode_texts(documents, vocabulary_file()).drop("text")
-    decoded = bpe.decode_ids(encoded, vocabulary_file())
+    decoded = bpe.encode_texts(documents, vocabulary_file(), decode=True).drop("text")
     digests = {
         "n_tokens": F.size("token_ids").cast("long"),
         "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),

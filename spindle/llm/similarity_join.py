@@ -30,14 +30,17 @@ from pyspark.sql import functions as F
 
 from spindle.llm.components import connected_components
 from spindle.llm.hashed_text import hashed_words, mix, shingle_set
-from spindle.llm.tables import add_columns, membership_filter, merged, split_rows, stored
+from spindle.llm.tables import add_columns, discard, join_groups, membership_filter, merged, split_rows, stored
 
 # A band's largest size is so many times its smallest.
-BAND_RATIO = 1.3
+BAND_RATIO = 1.5
 # Share of a text's shingles that an unrelated text may hold as well; used to estimate costs only.
 COMMON_SHARE = 0.001
-# Cost of verifying a candidate, in stored signatures.
-VERIFY_COST = 50
+# Cost of comparing two candidates' sketches, in stored signatures.
+COMPARE_COST = 0.1
+# Signatures (or packed shingles) that a task holds before it passes them on, and set keys that it remembers.
+_HELD_SIGNATURES = 1 << 17
+_SEEN_SETS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -73,7 +76,7 @@ def most_differences(high: int, percent: int) -> int:
 
 
 def allocate(number: int, low: int, high: int, texts: int, percent: int) -> Band:
-    """Choose a band's segments by cost: stored signatures plus expected candidates to verify."""
+    """Choose a band's segments by cost: stored signatures plus expected candidates to compare."""
     differences = most_differences(high, percent)
     smallest = max(1, low * percent // 100)  # a text of the band below may be filed here too
 
@@ -90,7 +93,7 @@ def allocate(number: int, low: int, high: int, texts: int, percent: int) -> Band
         segments, share, _ = cut(spare)
         signatures = segments + deletions * high / segments
         alike = segments * share * exp(-2 * share) * COMMON_SHARE
-        return texts * signatures + VERIFY_COST * texts * texts * alike / 2, Band(number, low, high, segments, deletions, spare)
+        return texts * signatures + COMPARE_COST * texts * texts * alike / 2, Band(number, low, high, segments, deletions, spare)
 
     options = sorted({differences * part // 16 for part in range(9)})
     return min((plan(d) for d in options), key=lambda x: (x[0], x[1].deletions))[1]
@@ -150,6 +153,18 @@ def _sets(texts: pa.Array, words: int):
                 yield _set_key(shingles), shingles
 
 
+def _distinct_sets(batches, words: int, test=None):
+    """The sets of a task's texts; copies near each other come once. ``test`` tells which keys are wanted."""
+    seen: set[int] = set()
+    for batch in batches:
+        for key, shingles in _sets(batch.column(0), words):
+            if key not in seen and (test is None or test(np.array([key]))[0]):
+                if len(seen) >= _SEEN_SETS:
+                    seen.clear()
+                seen.add(key)
+                yield key, shingles
+
+
 def link_documents(documents: DataFrame, words: int, percent: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents by links between texts that share enough ``words``-word shingles.
 
@@ -160,12 +175,16 @@ def link_documents(documents: DataFrame, words: int, percent: int, id_column: st
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sized = stored(shingle_sets(texts, words).select("id", "n_shingles", "set_key"), "sizes")
-    groups = set_components(texts, sized, words, percent)
-    members = sized.join(groups, F.col("set_key") == F.col("node"), "left")
-    group = F.coalesce("component", "set_key")
-    members = members.select("id", "n_shingles", group.alias("group"))
-    smallest = members.where("group is not null").groupBy("group").agg(F.min("id").alias("smallest"))
-    return members.join(smallest, "group", "left").select(
+    components = set_components(texts, sized, words, percent)
+    # Rows per set, then sets per component: both can be very many, so no join may gather them in one task.
+    sets = sized.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first"), F.count("*").alias("rows"))
+    sets = sets.join(components, F.col("set_key") == F.col("node"), "left").where("rows > 1 or component is not null")
+    sets = stored(sets.select("set_key", "first", "rows", F.coalesce("component", "set_key").alias("component")), "sets")
+    groups = sets.groupBy("component").agg(F.min("first").alias("smallest"), F.count("*").alias("members"))
+    groups = stored(groups, "groups")
+    placed = stored(join_groups(sets.drop("first"), groups, "component", "members").select("set_key", "rows", "smallest"), "placed")
+    discard(components, sets, groups)
+    return join_groups(sized, placed, "set_key", "rows").select(
         F.col("id").alias(id_column), "n_shingles", F.coalesce("smallest", "id").alias("component_id")
     )
 
@@ -199,41 +218,47 @@ def set_components(texts: DataFrame, sized: DataFrame, words: int, percent: int)
     ]
 
     def file(batches):
-        seen: set[int] = set()  # copies within one task are filed once
-        for batch in batches:
-            found, keys, sizes = [], [], []
-            for key, shingles in _sets(batch.column(0), words):
-                if key in seen:
-                    continue
-                seen.add(key)
-                size = len(shingles)
-                first = int(np.searchsorted(edges, size, side="right")) - 1
-                last = int(np.searchsorted(edges, size * 100 // percent, side="right")) - 1
-                for own in bands[first : last + 1]:
-                    if most_differences(own.high, percent):
-                        found.append(signatures(shingles, own))
-                        keys.append(np.full(len(found[-1]), key))
-                        sizes.append(np.full(len(found[-1]), size, np.int32))
-            if found:
-                arrays = [np.concatenate(found).view(np.int64), np.concatenate(keys), np.concatenate(sizes)]
-                yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], ["signature", "key", "size"])
+        found, keys, sizes, held = [], [], [], 0
+
+        def filed():
+            arrays = [np.concatenate(found).view(np.int64), np.repeat(keys, list(map(len, found))), np.repeat(np.array(sizes, np.int32), list(map(len, found)))]
+            return pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], ["signature", "key", "size"])
+
+        for key, shingles in _distinct_sets(batches, words):
+            size = len(shingles)
+            first = int(np.searchsorted(edges, size, side="right")) - 1
+            last = int(np.searchsorted(edges, size * 100 // percent, side="right")) - 1
+            for own in bands[first : last + 1]:
+                if most_differences(own.high, percent):
+                    found.append(signatures(shingles, own))
+                    keys.append(key)
+                    sizes.append(size)
+                    held += len(found[-1])
+            if held > _HELD_SIGNATURES:
+                yield filed()
+                found, keys, sizes, held = [], [], [], 0
+        if held:
+            yield filed()
 
     filed = texts.select("text").mapInArrow(file, "signature long, key long, size int")
     # Signatures that only one set has lead nowhere.
     same = W.partitionBy("signature")
     several = F.min("key").over(same) != F.max("key").over(same)
-    shared = stored(filed.withColumn("several", several).where("several").drop("several").distinct(), "shared")
+    shared = stored(filed.withColumn("several", several).where("several").drop("several").distinct(), "signatures")
     sets = stored(_needed_sets(texts, shared, words), "sets")
 
-    components, rows = None, shared.count()
+    components, rows = stored(shared.sparkSession.createDataFrame([], "node long, component long"), "components"), shared.count()
     for way in ("first", "closest", "closest", "all"):
         pairs = _candidates(shared, sets, components, way, percent, rows)
         if pairs is None:
             break
         links = _verified(pairs, sets, percent, rows)
-        if components is not None:  # what is connected already, as one link per set
-            links = links.union(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        components = connected_components(links)
+        # What is connected already counts as one link per set.
+        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        grown = connected_components(links.union(known))
+        discard(links, components)
+        components = grown
+    discard(shared, sets)
     return components
 
 
@@ -242,19 +267,26 @@ def _needed_sets(texts: DataFrame, shared: DataFrame, words: int) -> DataFrame:
     needed = membership_filter(shared, "key")
 
     def pack(batches):
-        seen: set[int] = set()
-        for batch in batches:
-            for key, shingles in _sets(batch.column(0), words):
-                if key not in seen and needed(np.array([key]))[0]:
-                    seen.add(key)
-                    values = [pa.array([x], pa.binary()) for x in (shingles.tobytes(), sketch(shingles))]
-                    yield pa.RecordBatch.from_arrays([pa.array([key]), *values], ["key", "shingles", "sketch"])
+        rows, held = [], 0
+
+        def packed():
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))]
+            return pa.RecordBatch.from_arrays(columns, ["key", "shingles", "sketch"])
+
+        for key, shingles in _distinct_sets(batches, words, needed):
+            rows.append((key, shingles.tobytes(), sketch(shingles)))
+            held += len(shingles)
+            if held > _HELD_SIGNATURES:
+                yield packed()
+                rows, held = [], 0
+        if rows:
+            yield packed()
 
     packed = texts.select("text").mapInArrow(pack, "key long, shingles binary, sketch binary")
     return packed.join(shared.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
 
 
-def _candidates(shared: DataFrame, sets: DataFrame, components: DataFrame | None, way: str, percent: int, rows: int) -> DataFrame | None:
+def _candidates(shared: DataFrame, sets: DataFrame, components: DataFrame, way: str, percent: int, rows: int) -> DataFrame | None:
     """Pairs (``a``, ``b``) of sets that share a signature and aren't known to be connected.
 
     The ways "first" and "closest" give each set one partner, so they make no
@@ -263,14 +295,16 @@ def _candidates(shared: DataFrame, sets: DataFrame, components: DataFrame | None
     components that the sketches allow. None if all of each signature's sets
     are connected. ``rows`` is the number of signatures in ``shared``.
     """
-    filed = shared.withColumn("component", F.col("key"))
-    if components is not None:
+    if way == "first":
+        filed = shared.withColumn("component", F.col("key"))
+    else:
         grouped = shared.join(components, F.col("key") == F.col("node"), "left")
-        filed = grouped.select("signature", "key", "size", F.coalesce("component", "key").alias("component"))
+        grouped = grouped.select("signature", "key", "size", F.coalesce("component", "key").alias("component"))
         same = W.partitionBy("signature")
         apart = F.min("component").over(same) != F.max("component").over(same)
-        filed = stored(merged(filed.withColumn("apart", apart).where("apart").drop("apart"), rows), "apart")
+        filed = stored(merged(grouped.withColumn("apart", apart).where("apart").drop("apart"), rows), "apart")
         if filed.isEmpty():
+            discard(filed)
             return None
     if way == "first":
         others = filed.groupBy("signature").agg(F.min_by(F.struct("key", "size"), "key").alias("o"))
