@@ -24,7 +24,13 @@ URL_RULES = [
 TOXIC_SCORE = 0.3
 
 
+# Rows that a Python worker gets at once; texts can be long.
+BATCH_ROWS = 1000
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder, and the session set to pass its rows to Python in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

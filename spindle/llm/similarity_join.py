@@ -249,9 +249,13 @@ def set_components(texts: DataFrame, sized: DataFrame, words: int, percent: int)
 
     components, rows = stored(shared.sparkSession.createDataFrame([], "node long, component long"), "components"), shared.count()
     for way in ("first", "closest", "closest", "all"):
-        pairs = _candidates(shared, sets, components, way, percent, rows)
-        if pairs is None:
-            break
+        if way != "first":
+            rest = _unconnected(shared, components, rows)
+            discard(shared)
+            shared, rows = rest, rest.count()
+            if not rows:
+                break
+        pairs = _candidates(shared, sets, way, percent, rows)
         links = _verified(pairs, sets, percent, rows)
         # What is connected already counts as one link per set.
         known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
@@ -286,26 +290,23 @@ def _needed_sets(texts: DataFrame, shared: DataFrame, words: int) -> DataFrame:
     return packed.join(shared.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
 
 
-def _candidates(shared: DataFrame, sets: DataFrame, components: DataFrame, way: str, percent: int, rows: int) -> DataFrame | None:
+def _unconnected(shared: DataFrame, components: DataFrame, rows: int) -> DataFrame:
+    """The signatures whose sets are in different components, with each set's ``component``."""
+    grouped = shared.select("signature", "key", "size").join(components, F.col("key") == F.col("node"), "left")
+    grouped = grouped.select("signature", "key", "size", F.coalesce("component", "key").alias("component"))
+    same = W.partitionBy("signature")
+    apart = F.min("component").over(same) != F.max("component").over(same)
+    return stored(merged(grouped.withColumn("apart", apart).where("apart").drop("apart"), rows), "apart")
+
+
+def _candidates(filed: DataFrame, sets: DataFrame, way: str, percent: int, rows: int) -> DataFrame:
     """Pairs (``a``, ``b``) of sets that share a signature and aren't known to be connected.
 
     The ways "first" and "closest" give each set one partner, so they make no
     more pairs than there are sets: the smallest set that its signatures lead
     to, or the likeliest by its sketch. "all" takes every pair in different
-    components that the sketches allow. None if all of each signature's sets
-    are connected. ``rows`` is the number of signatures in ``shared``.
+    components that the sketches allow. ``rows`` is the number of signatures.
     """
-    if way == "first":
-        filed = shared.withColumn("component", F.col("key"))
-    else:
-        grouped = shared.join(components, F.col("key") == F.col("node"), "left")
-        grouped = grouped.select("signature", "key", "size", F.coalesce("component", "key").alias("component"))
-        same = W.partitionBy("signature")
-        apart = F.min("component").over(same) != F.max("component").over(same)
-        filed = stored(merged(grouped.withColumn("apart", apart).where("apart").drop("apart"), rows), "apart")
-        if filed.isEmpty():
-            discard(filed)
-            return None
     if way == "first":
         others = filed.groupBy("signature").agg(F.min_by(F.struct("key", "size"), "key").alias("o"))
         others = others.select("signature", F.col("o.key").alias("b"), F.col("o.size").alias("other"))
@@ -373,6 +374,8 @@ def _compare_sketches(filed: DataFrame, percent: int, closest: bool) -> DataFram
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int, rows: int) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
+    # Stored, their size is known, and Spark ships few pairs to the sets instead of the sets to the pairs.
+    pairs = stored(merged(pairs, rows), "pairs")
     left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("key").alias("b"), F.col("shingles").alias("right"))
 
@@ -385,5 +388,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int, rows: int) -> Dat
                 similar.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    both = merged(merged(merged(pairs, rows).join(left, "a"), rows).join(right, "b"), rows)
-    return stored(both.mapInArrow(compare, "a long, b long"), "links")
+    links = stored(pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long"), "links")
+    discard(pairs)
+    return links
