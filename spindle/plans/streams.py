@@ -7,7 +7,8 @@ Sinks and checkpoints live in a new folder under the checkpoint root.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -17,15 +18,20 @@ from spindle.operators.log_table import violation_tests, violations_column
 from spindle.operators.readings import filter_alerts, parse_event_time, parse_readings
 from spindle.plans.common import with_readings
 from spindle.session import prepare, stream_partitions, work_dir
-from spindle.sources.files import message_file_stream
+from spindle.schemas import MESSAGE_SCHEMA
+from spindle.sources.files import land_messages, message_file_stream, read_table, read_written
 from spindle.sources.kafka import kafka_source
+from spindle.streaming.dedupe import NewReadingsSink
 from spindle.streaming.merge import KeyedMergeSink, read_merged
 from spindle.streaming.pipeline import graded_stream, log_rows, run_pipeline
 from spindle.streaming.state import STATUS_SCHEMA, SequenceCheckSink, status_updates
+from spindle.streaming.trends import TrendSink, all_windows
 from spindle.streaming.writer import BatchWriter, ConsoleBatchSink, ParquetBatchSink, PartialAggregateSink, sum_partials
 
 TOPIC_TABLE = "sensor_messages.parquet"
 READINGS_TOPIC = "sensor_telemetry"
+# Most messages that a micro-batch takes unless a job is told otherwise.
+MAX_PER_TRIGGER = 1_000_000
 
 LOG_OUTPUT = ["id", "machine_id", "rpm", "bearing_temperature", "timestamp", "processed_at", "anomaly_level", "alert_message"]
 STREAM_LOG_COLUMNS = ["seq", *LOG_OUTPUT[1:]]
@@ -40,24 +46,31 @@ def replay_log_columns() -> list:
 def topic_stream(
     spark: SparkSession,
     folder: str,
-    max_files_per_trigger: int | None = None,
     servers: str | None = None,
     topic: str = READINGS_TOPIC,
-    max_per_trigger: int | None = None,
+    max_per_trigger: int = MAX_PER_TRIGGER,
+    starting: str = "earliest",
+    fail_on_loss: bool = False,
 ) -> DataFrame:
-    """The readings topic as a stream, from the earliest message.
-
-    With ``servers`` the topic is read from Kafka (lost offsets tolerated,
-    ``max_per_trigger`` messages per micro-batch at most), with ``seq``
-    derived from partition and offset. Otherwise
-    the landed topic table in ``folder`` is read; a landed file splits only at
-    its row groups, so each micro-batch is hashed on ``seq`` over the
-    session's parallelism before parsing.
+    """The readings topic as a stream of at most ``max_per_trigger`` messages per micro-batch.
+
+    With ``servers`` the topic is read from Kafka, from position ``starting``,
+    with ``seq`` derived from partition and offset. Otherwise the topic table
+    landed in ``folder`` is read from its start; a table with more messages is
+    first landed again in files of that size, because a stream takes whole
+    files. Each micro-batch is hashed on ``seq`` over the session's
+    parallelism before parsing.
     """
     prepare(spark)
     if servers:
-        return kafka_source(spark, servers, topic, starting="earliest", fail_on_loss=False, max_per_trigger=max_per_trigger)
-    stream = message_file_stream(spark, folder, TOPIC_TABLE, max_files_per_trigger=max_files_per_trigger)
+        return kafka_source(spark, servers, topic, starting=starting, fail_on_loss=fail_on_loss, max_per_trigger=max_per_trigger)
+    table = read_table(spark, folder, TOPIC_TABLE.removesuffix(".parquet"), MESSAGE_SCHEMA)
+    if table.count() <= max_per_trigger:
+        stream = message_file_stream(spark, folder, TOPIC_TABLE, fail_on_loss=fail_on_loss)
+    else:
+        landing = work_dir(spark, "landing")
+        land_messages(table, landing, max_per_trigger)
+        stream = message_file_stream(spark, landing, max_files_per_trigger=1, fail_on_loss=fail_on_loss)
     return stream.repartition(spark.sparkContext.defaultParallelism, "seq")
 
 
@@ -67,20 +80,14 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_written(path: str, written: DataFrame) -> DataFrame:
     """What a sink wrote of ``written``; no rows if it never got any."""
-    spark = written.sparkSession
     schema = StructType([*written.schema.fields, StructField("batch_id", LongType())])
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+    return read_written(written.sparkSession, path, schema)
 
 
-def read_message_stream(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
+def read_message_stream(spark: SparkSession, folder: str, servers: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER) -> DataFrame:
     """Every message delivered once with its envelope; offset gaps do not stop it."""
     root = work_dir(spark, "message-stream")
-    run_pipeline(topic_stream(spark, folder, servers=servers), {"messages": BatchWriter(ParquetBatchSink(f"{root}/messages"))}, f"{root}/_checkpoints")
+    run_pipeline(topic_stream(spark, folder, servers=servers, max_per_trigger=max_per_trigger), {"messages": BatchWriter(ParquetBatchSink(f"{root}/messages"))}, f"{root}/_checkpoints")
     return _read(spark, f"{root}/messages").drop("batch_id")
 
 
@@ -135,36 +142,36 @@ def sequence_stream_job(spark: SparkSession, stream: DataFrame, root: str) -> Da
     return _read(spark, out).select("seq", "machine_id", "timestamp", "prior_max", "fails_sequence")
 
 
-def telemetry_stream_to_log(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
+def telemetry_stream_to_log(spark: SparkSession, folder: str, servers: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER) -> DataFrame:
     """The log stream in strict mode: strict times, every row to the log and the console.
 
     A malformed time string fails the stream with a time-parse error, which
     this call raises after stopping both queries.
     """
     root = work_dir(spark, "stream-to-log")
-    log_stream_job(spark, topic_stream(spark, folder, servers=servers), root, strict=True)
+    log_stream_job(spark, topic_stream(spark, folder, servers=servers, max_per_trigger=max_per_trigger), root, strict=True)
     return _read(spark, f"{root}/log").select(*LOG_OUTPUT)
 
 
-def telemetry_stream_restart(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
+def telemetry_stream_restart(spark: SparkSession, folder: str, servers: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER) -> DataFrame:
     """The log stream with lenient times, written idempotently by batch id from a checkpoint."""
     root = work_dir(spark, "stream-restart")
-    log_stream_job(spark, topic_stream(spark, folder, servers=servers), root, strict=False, sinks=("log",))
+    log_stream_job(spark, topic_stream(spark, folder, servers=servers, max_per_trigger=max_per_trigger), root, strict=False, sinks=("log",))
     return _read(spark, f"{root}/log").select(*STREAM_LOG_COLUMNS)
 
 
-def idempotent_batch_writer(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
+def idempotent_batch_writer(spark: SparkSession, folder: str, servers: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER) -> DataFrame:
     """The log stream through the retrying writer that replaces a replayed batch."""
     root = work_dir(spark, "idempotent-writer")
-    log_stream_job(spark, topic_stream(spark, folder, servers=servers), root, strict=False, sinks=("log",), retries=3)
+    log_stream_job(spark, topic_stream(spark, folder, servers=servers, max_per_trigger=max_per_trigger), root, strict=False, sinks=("log",), retries=3)
     out = _read(spark, f"{root}/log")
     return out.select(*replay_log_columns())
 
 
-def fanout_stream_sinks(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
+def fanout_stream_sinks(spark: SparkSession, folder: str, servers: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER) -> DataFrame:
     """The graded stream to the 'log' and 'console' sinks at once; one row per sink and message."""
     root = work_dir(spark, "fanout")
-    log_stream_job(spark, topic_stream(spark, folder, servers=servers), root, strict=False, sinks=("log", "console"))
+    log_stream_job(spark, topic_stream(spark, folder, servers=servers, max_per_trigger=max_per_trigger), root, strict=False, sinks=("log", "console"))
     parts = [
         _read(spark, f"{root}/{name}").select(
             F.lit(name).alias("sink"), "seq", "machine_id", "rpm", "bearing_temperature", "timestamp", "anomaly_level", "alert_message"
@@ -174,10 +181,10 @@ def fanout_stream_sinks(spark: SparkSession, folder: str, servers: str | None =
     return parts[0].unionByName(parts[1])
 
 
-def alert_stream_to_sink(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
+def alert_stream_to_sink(spark: SparkSession, folder: str, servers: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER) -> DataFrame:
     """Only WARNING and CRITICAL readings, streamed to an alerts table."""
     root = work_dir(spark, "alert-stream")
-    alerts = filter_alerts(graded_stream(topic_stream(spark, folder, servers=servers), strict=False))
+    alerts = filter_alerts(graded_stream(topic_stream(spark, folder, servers=servers, max_per_trigger=max_per_trigger), strict=False))
     run_pipeline(alerts, {"alerts": BatchWriter(ParquetBatchSink(f"{root}/alerts"), name="alerts")}, f"{root}/_checkpoints")
     return _read_written(f"{root}/alerts", alerts).select(
         "seq", "machine_id", "rpm", "bearing_temperature", "timestamp", "anomaly_level", "alert_message"
@@ -206,10 +213,10 @@ class QuarantineSink:
         self.quarantine(batch.filter(F.col("routed_to") == "quarantine"), batch_id)
 
 
-def telemetry_stream_quarantine(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
+def telemetry_stream_quarantine(spark: SparkSession, folder: str, servers: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER) -> DataFrame:
     """The log stream that routes contract-breaking rows to a quarantine instead of failing."""
     root = work_dir(spark, "stream-quarantine")
-    stream = topic_stream(spark, folder, servers=servers).withColumn("raw_value", F.make_valid_utf8(F.col("value").cast("string")))
+    stream = topic_stream(spark, folder, servers=servers, max_per_trigger=max_per_trigger).withColumn("raw_value", F.make_valid_utf8(F.col("value").cast("string")))
     graded = graded_stream(stream, strict=False, keep=("seq", "raw_value"))
     routed = quarantine_routes(graded)
     run_pipeline(routed, {"routed": BatchWriter(QuarantineSink(root), name="routed")}, f"{root}/_checkpoints")
@@ -221,9 +228,9 @@ def telemetry_stream_quarantine(spark: SparkSession, folder: str, servers: str |
     return log.unionByName(quarantine)
 
 
-def stream_sequence_check(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
+def stream_sequence_check(spark: SparkSession, folder: str, servers: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER) -> DataFrame:
     """Out-of-order readings flagged on the stream with per-machine state."""
-    return sequence_stream_job(spark, topic_stream(spark, folder, servers=servers), work_dir(spark, "stream-sequence"))
+    return sequence_stream_job(spark, topic_stream(spark, folder, servers=servers, max_per_trigger=max_per_trigger), work_dir(spark, "stream-sequence"))
 
 
 DELIVERY_COLUMNS = ["seq", "kafka_partition", "kafka_offset"]
@@ -283,21 +290,68 @@ def run_keyed_merge(stream: DataFrame, root: str, name: str, keys, schema) -> Da
     return read_merged(stream.sparkSession, table, schema)
 
 
-def machine_latest_status(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
+def machine_latest_status(spark: SparkSession, folder: str, servers: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER) -> DataFrame:
     """Each machine's latest reading and level, merged into the status table batch by batch."""
     root = work_dir(spark, "latest-status")
-    graded = graded_stream(topic_stream(spark, folder, servers=servers), strict=False)
+    graded = graded_stream(topic_stream(spark, folder, servers=servers, max_per_trigger=max_per_trigger), strict=False)
     return run_keyed_merge(status_updates(graded), root, "status", ["machine_id"], STATUS_SCHEMA)
 
 
-def hourly_level_counts_stream(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
+def hourly_level_counts_stream(spark: SparkSession, folder: str, servers: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER) -> DataFrame:
     """Hourly level counts kept current from the stream; late readings count in their own hour.
 
     Each micro-batch writes its own partial counts; the report sums them.
     """
     root = work_dir(spark, "hourly-counts")
-    graded = graded_stream(topic_stream(spark, folder, servers=servers), strict=False)
+    graded = graded_stream(topic_stream(spark, folder, servers=servers, max_per_trigger=max_per_trigger), strict=False)
     sink = BatchWriter(PartialAggregateSink(f"{root}/hourly", hourly_level_counts), name="hourly")
     run_pipeline(graded, {"hourly": sink}, f"{root}/_checkpoints")
     measures = ["readings", "normal_count", "warning_count", "critical_count"]
     return sum_partials(spark, f"{root}/hourly", ["machine_id", "hour_start"], measures)
+
+
+def temperature_trend_job(stream: DataFrame, root: str, delay: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Report machine trends from ``stream`` into ``root`` as windows end; return all windows so far.
+
+    ``streaming.trends.reported_windows`` reads the reports while the job runs.
+    """
+    parsed = parse_event_time(parse_readings(stream), strict=False)
+    run_pipeline(parsed, {"trend": BatchWriter(TrendSink(root, delay), name="trend")}, f"{root}/_checkpoints")
+    return all_windows(stream.sparkSession, root)
+
+
+def machine_temperature_trend(
+    spark: SparkSession,
+    folder: str,
+    servers: str | None = None,
+    max_per_trigger: int = MAX_PER_TRIGGER,
+    delay: dt.timedelta = dt.timedelta(hours=1),
+) -> DataFrame:
+    """Mean and peak temperature and speed per machine over quarter hours and sliding hours, as early warning."""
+    stream = topic_stream(spark, folder, servers=servers, max_per_trigger=max_per_trigger)
+    return temperature_trend_job(stream, work_dir(spark, "temperature-trend"), delay)
+
+
+MACHINE_TEMPERATURE_TREND_SQL = with_readings(
+    """SELECT machine_id, minutes AS window_minutes, date_trunc('hour', "timestamp") + to_minutes(quarter * 15 - back) AS window_start,
+       count(*) AS readings, avg(bearing_temperature) AS mean_temperature, max(bearing_temperature) AS max_temperature,
+       avg(rpm) AS mean_rpm, max(rpm) AS max_rpm
+FROM (SELECT *, CAST(floor(minute("timestamp") / 15) AS INTEGER) AS quarter FROM readings WHERE machine_id IS NOT NULL AND "timestamp" IS NOT NULL),
+     (VALUES (15, 0), (60, 0), (60, 15), (60, 30), (60, 45)) AS w(minutes, back)
+GROUP BY 1, 2, 3"""
+)
+
+
+def deduplicated_log_job(stream: DataFrame, root: str) -> DataFrame:
+    """Log each reading of ``stream`` once into ``root``, across micro-batches and restarts; return the log."""
+    graded = graded_stream(stream, strict=False)
+    run_pipeline(graded, {"log": BatchWriter(NewReadingsSink(f"{root}/log"), name="log")}, f"{root}/_checkpoints")
+    return _read_written(f"{root}/log", graded).select(*STREAM_LOG_COLUMNS)
+
+
+def telemetry_stream_deduplicated(
+    spark: SparkSession, folder: str, servers: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER
+) -> DataFrame:
+    """The log stream without repeats: a reading is logged when it first arrives, however late, and never again."""
+    stream = topic_stream(spark, folder, servers=servers, max_per_trigger=max_per_trigger)
+    return deduplicated_log_job(stream, work_dir(spark, "stream-deduplicated"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -46,21 +47,54 @@ def read_table(
     return spread(df, spread_on) if spread_on else df
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A folder that a job may or may not have written yet; no rows in the latter case."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def message_file_stream(
     spark: SparkSession,
     folder: str,
     name_glob: str = "*.parquet",
     schema: StructType = MESSAGE_SCHEMA,
     max_files_per_trigger: int | None = None,
+    fail_on_loss: bool = True,
 ) -> DataFrame:
     """Stream landed topic messages from Parquet files in ``folder``.
 
     New files are picked up in modification-time order; the checkpoint of the
     query that reads the stream records which files were processed, so a
     restart resumes after them. ``max_files_per_trigger`` bounds the intake of
-    one micro-batch.
+    one micro-batch. Unless ``fail_on_loss``, files that vanish before they are
+    read are skipped.
     """
     reader = spark.readStream.format("parquet").schema(schema).option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if not fail_on_loss:
+        reader = reader.option("ignoreMissingFiles", "true")
     return reader.load(folder)
+
+
+def land_messages(messages: DataFrame, landing: str, max_rows: int) -> None:
+    """Add messages to a landing folder as files of at most ``max_rows``, to be read in the order of ``seq``.
+
+    A stream takes whole files, oldest first. With one file per trigger these
+    files bound its micro-batches, and their times follow ``seq``.
+    """
+    context = messages.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(landing)
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    before = {s.getPath().getName() for s in files.listStatus(folder)} if files.exists(folder) else set()
+    ranged = messages.repartitionByRange("seq").sortWithinPartitions("seq")
+    ranged.write.mode("append").option("maxRecordsPerFile", max_rows).parquet(landing)
+    added = [s for s in files.listStatus(folder) if s.getPath().getName() not in before and s.getPath().getName().endswith(".parquet")]
+    # Names hold the range and the file's number in it.
+    last = max((s.getModificationTime() for s in added), default=0)
+    for place, status in enumerate(sorted(added, key=lambda s: s.getPath().getName())):
+        files.setTimes(status.getPath(), last + place, -1)
