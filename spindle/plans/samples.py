@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.functions.codec import json_value, wire_time
-from spindle.operators.readings import clamp_readings, parse_event_time, parse_readings, threshold_filter
-from spindle.schemas import VEHICLE_SCHEMA
-from spindle.session import prepare
+from spindle.operators.readings import clamp_readings, graded_readings, parse_event_time, parse_readings, stamp_processed_at, threshold_filter
+from spindle.schemas import READING_COLUMNS, VEHICLE_SCHEMA
+from spindle.session import prepare, work_dir
 from spindle.sources.files import read_table
 from spindle.sources.kafka import kafka_publish
 
@@ -60,6 +60,16 @@ def sample_export_to_topic(
     return messages
 
 
+def sensor_samples_to_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Gateway samples encoded as messages, graded like those of the topic and appended to a log table."""
+    messages = export_messages(_samples(spark, folder)).select("sample_id", "value")
+    graded = stamp_processed_at(graded_readings(messages, strict=True, keep=("sample_id",)))
+    log = work_dir(spark, "sample-log")
+    columns = ["sample_id", *READING_COLUMNS, "processed_at", "anomaly_level", "alert_message"]
+    graded.select(*columns).write.mode("append").parquet(log)
+    return spark.read.schema(graded.select(*columns).schema).parquet(log)
+
+
 def vehicle_speed_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicle records read with their own schema, kept when speed is above the limit."""
     prepare(spark)

@@ -66,6 +66,9 @@ LOG_SCHEMA = StructType(
 
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 
+# The log table's own columns, without the writer's run and batch.
+LOG_ROW_SCHEMA = StructType(LOG_SCHEMA.fields[:8])
+
 # Backfilled log files: graded readings keyed by seq, partitioned by day and level.
 BACKFILL_SCHEMA = StructType(
     [

@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("sensor_messages", "vehicle_messages", "sensor_samples", "machines", "machine_types", "maintenance_log")
+TABLES = ("sensor_messages", "vehicle_messages", "sensor_samples", "machines", "machine_types", "maintenance_log", "line_messages", "line_log")
 
 
 def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
