@@ -3,7 +3,11 @@
 Texts are reduced to a canonical form that ignores what licence copies differ
 in: letter case, punctuation, white space, copyright lines, and equivalent
 spellings. Equal canonical texts have equal SHA-256 digests, so finding the
-licences among any number of texts is one hash join.
+licences among any number of texts is a hash join.
+
+Where a copyright notice ends depends on how the text is wrapped. Each text
+therefore has a second digest with its notices left in: it knows a licence in
+any wrapping, the first one knows it with any copyright holder.
 """
 
 from __future__ import annotations
@@ -35,10 +39,21 @@ NOTICES = {
 }
 
 
-def canonical_lines(text: Column) -> Column:
-    """The text in canonical spelling, still in lines; copyright lines become empty."""
+# A line that names a year or holder after "copyright" or its sign, with up to three short lines that end its
+# paragraph; or a line that reserves all rights.
+COPYRIGHT_NOTICE = (
+    r"(?m)^[ \t/*#-]*(?:(?:copyright|\(c\)|©)[ \t]*(?:\(c\)|©|[\d\[<,]).*(?:(?:\n[^\n]{1,45}){1,3}(?=\n[ \t]*\n))?"
+    r"|all rights reserved\.?[ \t]*)$"
+)
+
+
+def canonical_lines(text: Column, notices: bool = False) -> Column:
+    """The text in canonical spelling, still in lines; copyright notices become empty unless ``notices``."""
     text = F.lower(text)
-    text = F.regexp_replace(text, F.lit(r"(?m)^[ \t/*#-]*(?:copyright|\(c\)|©|all rights reserved)\b?.*$"), F.lit(""))
+    if not notices:
+        text = F.regexp_replace(text, F.lit(COPYRIGHT_NOTICE), F.lit(""))
+    # A word that was broken at its hyphen.
+    text = F.regexp_replace(text, r"(?<=\p{L}-)\n[ \t]*(?=\p{L})", "")
     for spelling, word in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(word))
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
@@ -62,7 +77,8 @@ def known_licences(spark: SparkSession) -> DataFrame:
         licence = path.stem.partition("~")[0]
         rows += [(licence, text), (licence, text.partition("\n")[2])]
     texts = spark.createDataFrame(rows, "licence_id string, text string")
-    return texts.select("licence_id", digest(canonical_lines(F.col("text"))).alias("digest")).distinct()
+    digests = F.array(*[digest(canonical_lines(F.col("text"), notices)) for notices in (False, True)])
+    return texts.select("licence_id", F.explode(digests).alias("digest")).distinct()
 
 
 def scan_licences(documents: DataFrame, licences: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -76,7 +92,10 @@ def scan_licences(documents: DataFrame, licences: DataFrame, id_column: str = "d
     """
     row = F.xxhash64(F.col(id_column), F.col(text_column)).alias("row")
     lines = documents.select(F.col(id_column).alias("id"), row, canonical_lines(F.col(text_column)).alias("canonical"))
-    whole = lines.select("id", "row", digest(F.col("canonical")).alias("digest")).join(licences, "digest", "left")
+    wrapped = digest(canonical_lines(F.col(text_column), notices=True)).alias("with_notices")
+    whole = documents.select(F.col(id_column).alias("id"), row, digest(canonical_lines(F.col(text_column))).alias("digest"), wrapped)
+    whole = whole.join(licences, "digest", "left").join(licences.toDF("other_id", "with_notices"), "with_notices", "left")
+    whole = whole.select("id", "row", "digest", F.coalesce("licence_id", "other_id").alias("licence_id"))
     stated = (
         lines.where(F.instr("canonical", "\n") > 0)
         .select("row", F.explode(F.split("canonical", "\n")).alias("line"))

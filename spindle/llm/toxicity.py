@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindle.llm.hashed_text import hashed_words
-from spindle.llm.tables import add_columns
+from spindle.llm.tables import add_columns, discard, stored
 
 BUCKETS = 1 << 22
 # Leading bytes of a word that count as terms of their own, besides the whole word.
@@ -139,7 +139,12 @@ def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: s
         yield pa.RecordBatch.from_arrays([pa.array([model.bias]), *arrays], ["bias", "terms", "weights", "factors"])
 
     data = labelled.where(F.col(label_column).isNotNull()).select(text_column, F.col(label_column).cast("double"))
+    # Stored, the sample is drawn by all tasks, and only its texts reach the one that trains.
+    data = stored(data, "labelled")
     row = data.coalesce(1).mapInArrow(train, schema).first()
+    discard(data)
+    if row is None:  # a table without rows has no partition either
+        return np.zeros(0, np.int64), FactorizationMachine(-30.0, np.zeros(0), np.zeros((0, 4)))
     weights = np.frombuffer(row["weights"])
     model = FactorizationMachine(row["bias"], weights, np.frombuffer(row["factors"]).reshape(len(weights), -1 if len(weights) else 4))
     return np.frombuffer(row["terms"], np.int64), model

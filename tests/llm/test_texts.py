@@ -1,10 +1,14 @@
 """Operators that compare or cut texts: spans, benchmark items, licences, URLs, tokens."""
 
 import os
+import re
+import textwrap
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from spindle.llm import licences
 from spindle.llm.bpe import decode_ids, encode_texts
 from spindle.llm.decontaminate import find_benchmark_items
 from spindle.llm.licences import known_licences, scan_licences
@@ -65,6 +69,26 @@ def test_benchmark_items_are_found_inside_documents(spark, documents, sentence):
     assert clean.where("size(benchmark_items) > 0").count() == 0
 
 
+@pytest.mark.parametrize("width", [30, 55, 72, 100, 10_000])
+def test_licences_are_known_in_any_wrapping(documents, width):
+    texts = {p.stem: p.read_text(encoding="utf-8") for p in sorted((Path(licences.__file__).parent / "licence_texts").glob("*.txt"))}
+    wrapped = ["\n\n".join(textwrap.fill(part, width, break_long_words=False) for part in re.split(r"\n\s*\n", t)) for t in texts.values()]
+    # The same licence with made-up holders.
+    mit = texts["MIT"].split("\n\n")
+    held = ["\n\n".join(textwrap.fill(p, width) for p in [mit[0], "Copyright (c) 2031 The Longname Example Authors and Others", *mit[2:]])]
+    table = documents(dict(enumerate(wrapped + held)))
+    found = {r.doc_id: r.licence_id for r in scan_licences(table, known_licences(table.sparkSession)).collect()}
+    assert [found[i] for i in range(len(found))] == [n.partition("~")[0] for n in texts] + ["MIT"]
+
+
+def test_licences_of_odd_texts(documents):
+    table = documents({1: None, 2: "", 3: "word " * 50_000, 4: "Released under the MIT License."})
+    known = known_licences(table.sparkSession)
+    assert scan_licences(table.where("false"), known).collect() == []
+    rows = scan_licences(table.union(table.where("doc_id = 4")), known).collect()
+    assert sorted((r.doc_id, r.licence_id) for r in rows) == [(1, None), (2, None), (3, None), (4, "MIT"), (4, "MIT")]
+
+
 def test_licences_are_known_in_any_spelling(documents):
     notice = "Released under the MIT License."
     texts = {1: "released under the   mit LICENCE", 2: f"Some text.\n{notice}\nMore.", 3: "Copyright 2020 Me\n" + notice, 4: "MIT", 5: None, 6: ""}
