@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from spindle.config import WIRE_TIME_FORMAT
 
@@ -26,9 +26,14 @@ def parse_json(text: Column | str, schema: StructType) -> Column:
 
     Keys match case-sensitively and extra keys are ignored. A field whose value
     does not fit its type is NULL while the other fields are kept; input that
-    is not a JSON object gives a struct of NULLs (or NULL).
+    is not exactly one JSON object gives a struct of NULLs (or NULL).
     """
-    return F.from_json(_col(text), schema, {"allowSingleQuotes": "false"})
+    # Spark ignores what follows an object. As the first of two array elements, it is alone only if there are two.
+    pair = F.concat(F.lit("["), _col(text), F.lit(",{}]"))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.array(F.from_json(pair, ArrayType(schema), options))
+    # A lambda's argument is computed once, so each text is parsed once.
+    return F.element_at(F.transform(parsed, lambda found: F.when(F.size(found) == 2, found[0])), 1)
 
 
 def event_time(text: Column | str, strict: bool = True, fmt: str = WIRE_TIME_FORMAT) -> Column:

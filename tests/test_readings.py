@@ -316,3 +316,31 @@ def test_unknown_machine_candidates(spark):
         "СNC-0001": (1, 4, 4, None),
         "XYZ": (1, 5, 5, None),
     }
+
+
+@pytest.mark.parametrize(
+    "payload",
+    [
+        '{"machine_id":"M","rpm":1} tail',
+        '{"machine_id":"M"}{"machine_id":"N"}',
+        '{"machine_id":"M"},{"machine_id":"N"}',
+        '{"machine_id":"M"}]',
+        '{"machine_id":"M"}],[{"machine_id":"N"}',
+        '{"machine_id":"M"} // note',
+        '{"machine_id":"M","rpm":NaN}',
+        '{"machine_id":NaN,"rpm":1}',
+        '[{"machine_id":"M"}]',
+        "null",
+        "",
+    ],
+)
+def test_only_one_json_object_is_a_reading(spark, payload):
+    message = spark.createDataFrame([(1, payload.encode())], "seq long, value binary")
+    assert [tuple(r) for r in ops.parse_readings(message).collect()] == [(1, None, None, None, None)]
+
+
+def test_each_message_is_parsed_once(spark):
+    messages = spark.range(1).select(F.col("id").alias("seq"), F.col("id").cast("string").cast("binary").alias("value"))
+    alerts = ops.filter_alerts(ops.classify_anomaly(ops.parse_readings(messages)))
+    plan = alerts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
