@@ -53,7 +53,7 @@ def canonical_lines(text: Column, notices: bool = False) -> Column:
     if not notices:
         text = F.regexp_replace(text, F.lit(COPYRIGHT_NOTICE), F.lit(""))
     # A word that was broken at its hyphen.
-    text = F.regexp_replace(text, r"(?<=\p{L}-)\n[ \t]*(?=\p{L})", "")
+    text = F.when(F.contains(text, F.lit("-\n")), F.regexp_replace(text, r"(?<=\p{L}-)\n[ \t]*(?=\p{L})", "")).otherwise(text)
     for spelling, word in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(word))
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
@@ -92,7 +92,9 @@ def scan_licences(documents: DataFrame, licences: DataFrame, id_column: str = "d
     """
     row = F.xxhash64(F.col(id_column), F.col(text_column)).alias("row")
     lines = documents.select(F.col(id_column).alias("id"), row, canonical_lines(F.col(text_column)).alias("canonical"))
-    wrapped = digest(canonical_lines(F.col(text_column), notices=True)).alias("with_notices")
+    # Few texts have notices; without them both digests are the same.
+    may_have = F.col(text_column).rlike(r"(?i)copyright|\(c\)|©|all rights reserved")
+    wrapped = F.when(may_have, digest(canonical_lines(F.col(text_column), notices=True))).alias("with_notices")
     whole = documents.select(F.col(id_column).alias("id"), row, digest(canonical_lines(F.col(text_column))).alias("digest"), wrapped)
     whole = whole.join(licences, "digest", "left").join(licences.toDF("other_id", "with_notices"), "with_notices", "left")
     whole = whole.select("id", "row", "digest", F.coalesce("licence_id", "other_id").alias("licence_id"))
