@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text hashed in one pass; a longer text is a pass of its own.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that its powers have inverses modulo 2^64
 _SPACE = np.zeros(256, bool)
