@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.operators.forecast import forecast_critical_days
+from spindle.operators.heat import flag_unusual_heat
 from spindle.operators.incidents import alert_escalations
+from spindle.operators.notifications import COOLDOWN, choose_notifications
+from spindle.operators.readings import filter_alerts
 from spindle.plans.common import graded, readings, with_readings
 from spindle.plans.samples import sensor_samples_to_log
 from spindle.sources.files import read_table
@@ -109,3 +112,25 @@ def feed_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def critical_day_forecast(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2026, 3, 22)) -> DataFrame:
     """How likely each machine has a CRITICAL reading on the next day, from ``cutoff`` on."""
     return forecast_critical_days(graded(spark, folder, messaged=False), cutoff)
+
+
+def alert_notifications(spark: SparkSession, folder: str, cooldown: dt.timedelta = COOLDOWN) -> DataFrame:
+    """The alerts to send to the crew: a machine that stays abnormal is reported once per cooldown, a worsening at once."""
+    alerts = filter_alerts(graded(spark, folder, keep=("seq", "kafka_timestamp")))
+    return choose_notifications(alerts, cooldown).select(
+        "seq",
+        "machine_id",
+        F.col("kafka_timestamp").alias("arrived_at"),
+        "rpm",
+        "bearing_temperature",
+        "timestamp",
+        "anomaly_level",
+        "alert_message",
+        "suppressed",
+    )
+
+
+def machine_anomaly_detection(spark: SparkSession, folder: str, cutoff: str = "2026-03-22 00:00:00") -> DataFrame:
+    """Readings from ``cutoff`` on, flagged if the bearing is hotter or cooler than usual for the machine and its speed."""
+    flagged = flag_unusual_heat(readings(spark, folder, reused=True), cutoff)
+    return flagged.select("seq", "machine_id", "timestamp", "rpm", "bearing_temperature", "normal_low", "normal_high", "is_anomaly")
