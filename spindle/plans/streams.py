@@ -8,6 +8,8 @@ Sinks and checkpoints live in a new folder under the checkpoint root.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,10 +86,18 @@ def _read_written(path: str, written: DataFrame) -> DataFrame:
     return read_written(written.sparkSession, path, schema)
 
 
-def read_message_stream(spark: SparkSession, folder: str, servers: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER) -> DataFrame:
-    """Every message delivered once with its envelope; offset gaps do not stop it."""
+def read_message_stream(
+    spark: SparkSession,
+    folder: str,
+    servers: str | None = None,
+    max_per_trigger: int = MAX_PER_TRIGGER,
+    starting: str = "earliest",
+    fail_on_loss: bool = False,
+) -> DataFrame:
+    """Every message delivered once with its envelope; offset gaps do not stop it unless ``fail_on_loss``."""
     root = work_dir(spark, "message-stream")
-    run_pipeline(topic_stream(spark, folder, servers=servers, max_per_trigger=max_per_trigger), {"messages": BatchWriter(ParquetBatchSink(f"{root}/messages"))}, f"{root}/_checkpoints")
+    stream = topic_stream(spark, folder, servers=servers, max_per_trigger=max_per_trigger, starting=starting, fail_on_loss=fail_on_loss)
+    run_pipeline(stream, {"messages": BatchWriter(ParquetBatchSink(f"{root}/messages"))}, f"{root}/_checkpoints")
     return _read(spark, f"{root}/messages").drop("batch_id")
 
 
@@ -168,17 +178,23 @@ def idempotent_batch_writer(spark: SparkSession, folder: str, servers: str | Non
     return out.select(*replay_log_columns())
 
 
-def fanout_stream_sinks(spark: SparkSession, folder: str, servers: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER) -> DataFrame:
-    """The graded stream to the 'log' and 'console' sinks at once; one row per sink and message."""
+def fanout_stream_sinks(
+    spark: SparkSession,
+    folder: str,
+    servers: str | None = None,
+    max_per_trigger: int = MAX_PER_TRIGGER,
+    sinks: Sequence[str] = ("log", "console"),
+) -> DataFrame:
+    """The graded stream to several named sinks at once; one row per sink and message."""
     root = work_dir(spark, "fanout")
-    log_stream_job(spark, topic_stream(spark, folder, servers=servers, max_per_trigger=max_per_trigger), root, strict=False, sinks=("log", "console"))
+    log_stream_job(spark, topic_stream(spark, folder, servers=servers, max_per_trigger=max_per_trigger), root, strict=False, sinks=sinks)
     parts = [
         _read(spark, f"{root}/{name}").select(
             F.lit(name).alias("sink"), "seq", "machine_id", "rpm", "bearing_temperature", "timestamp", "anomaly_level", "alert_message"
         )
-        for name in ("log", "console")
+        for name in sinks
     ]
-    return parts[0].unionByName(parts[1])
+    return reduce(DataFrame.unionByName, parts)
 
 
 def alert_stream_to_sink(spark: SparkSession, folder: str, servers: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER) -> DataFrame:
@@ -307,7 +323,7 @@ def hourly_level_counts_stream(spark: SparkSession, folder: str, servers: str |
     sink = BatchWriter(PartialAggregateSink(f"{root}/hourly", hourly_level_counts), name="hourly")
     run_pipeline(graded, {"hourly": sink}, f"{root}/_checkpoints")
     measures = ["readings", "normal_count", "warning_count", "critical_count"]
-    return sum_partials(spark, f"{root}/hourly", ["machine_id", "hour_start"], measures)
+    return sum_partials(spark, f"{root}/hourly", ["machine_id", "hour_start"], measures, hourly_level_counts(graded).schema)
 
 
 def temperature_trend_job(stream: DataFrame, root: str, delay: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:

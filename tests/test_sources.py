@@ -46,6 +46,7 @@ def test_progress_metrics_and_stream_dedupe(spark, tmp_path):
 
 
 def test_kafka_seq_is_unique_and_follows_offsets(spark):
+    from spindle.operators.ordered import DEFAULT_BLOCK_SIZE
     from spindle.sources.kafka import kafka_seq
 
     rows = [(p, o) for p in (0, 1, 7) for o in (0, 1, 5, 2**40)]
@@ -55,6 +56,9 @@ def test_kafka_seq_is_unique_and_follows_offsets(spark):
     for p in (0, 1, 7):
         seqs = [r.seq for r in sorted((r for r in got if r.kafka_partition == p), key=lambda r: r.kafka_offset)]
         assert seqs == sorted(seqs)
+    # A partition's messages fill the blocks that ordered checks work in.
+    topic = spark.range(100_000).select(F.lit(9).alias("kafka_partition"), F.col("id").alias("kafka_offset"))
+    assert topic.select(F.floor(kafka_seq() / DEFAULT_BLOCK_SIZE)).distinct().count() == 1
 
 
 def test_jdbc_append_options_and_columns():

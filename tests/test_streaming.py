@@ -246,8 +246,8 @@ def test_hourly_partials_summed_equal_batch_counts_after_replay(spark, tmp_path)
         run(crash_once)
     run()
     measures = ["readings", "normal_count", "warning_count", "critical_count"]
-    got = sum_partials(spark, out, ["machine_id", "hour_start"], measures)
     expected = hourly_level_counts(graded_readings(spark.createDataFrame(rows, MESSAGE_SCHEMA), strict=False))
+    got = sum_partials(spark, out, ["machine_id", "hour_start"], measures, expected.schema)
     assert crashed == [1]
     assert _same(got.select("machine_id", "hour_start", *measures), expected.select("machine_id", "hour_start", *measures))
 
