@@ -13,11 +13,14 @@ about two in a million share theirs with another.
 
 from __future__ import annotations
 
+import mmap
 import posixpath
+import sys
 import tempfile
 import uuid
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -133,12 +136,24 @@ def _mapped(folder: str, name: str) -> np.ndarray:
     files, path = fs.FileSystem.from_uri(folder)
     path = posixpath.join(path, f"{name}.npy")
     if isinstance(files, fs.LocalFileSystem):
-        return np.load(path, mmap_mode="r")
-    with tempfile.NamedTemporaryFile(suffix=".npy") as copy, files.open_input_stream(path) as data:
+        with open(path, "rb") as file:
+            return _map_array(file)
+    with tempfile.TemporaryFile() as copy, files.open_input_stream(path) as data:
         while block := data.read(1 << 24):
             copy.write(block)
         copy.flush()
-        return np.load(copy.name, mmap_mode="r")
+        return _map_array(copy)
+
+
+def _map_array(file: BinaryIO) -> np.ndarray:
+    """Map a saved array that needs no open file afterwards, so a worker can use any number of them."""
+    file.seek(0)
+    np.lib.format.read_magic(file)
+    shape, _, kind = np.lib.format.read_array_header_1_0(file)
+    # Older Pythons keep a file open per map.
+    closed = {"trackfd": False} if sys.version_info >= (3, 13) else {}
+    data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, **closed)
+    return np.frombuffer(data, kind, shape[0], file.tell())
 
 
 def _find(folder: str, name: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -198,7 +213,8 @@ def train_language_model(texts: DataFrame, text_column: str = "text") -> Languag
         def summed():
             pairs = np.concatenate(waiting, axis=1)
             (contexts, words), (counts,) = _sum_by([pairs[0], pairs[1]], np.ones(pairs.shape[1], np.int64))
-            return _split(contexts, shards, _PAIR, contexts, words, counts)
+            # Dealt by both words, so the pairs of a frequent word are spread over all shards.
+            return _split(_pair_keys(contexts, words), shards, _PAIR, contexts, words, counts)
 
         for batch in batches:
             for tokens, _ in token_rows(batch.column(0)):
@@ -258,10 +274,10 @@ def train_language_model(texts: DataFrame, text_column: str = "text") -> Languag
     )
 
 
-def _looked_up(model: LanguageModel, name: str, owners: np.ndarray, keys: np.ndarray, columns: tuple[str, ...]) -> np.ndarray:
-    """Columns of a saved table for each key, 0 where it is missing; ``owners`` decide the shard."""
+def _looked_up(model: LanguageModel, name: str, keys: np.ndarray, columns: tuple[str, ...]) -> np.ndarray:
+    """Whether a saved table has each key, and its columns there; 0 where it is missing."""
     result = np.zeros((len(columns) + 1, len(keys)))
-    shard = _shards(owners, model.shards)
+    shard = _shards(keys, model.shards)
     order = np.lexsort((keys, shard))
     bounds = np.searchsorted(shard[order], np.arange(model.shards + 1))
     for own, (first, last) in enumerate(zip(bounds, bounds[1:])):
@@ -289,11 +305,9 @@ def _discounted(counts: np.ndarray, discounts: tuple[float, float, float]) -> np
 def score_tokens(model: LanguageModel, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per token after the first: its log10 probability, its count in training, and the add-one log10 share."""
     distinct, place = np.unique(tokens, return_inverse=True)
-    _, before, counts, once, twice, often = _looked_up(model, "words", distinct, distinct, ("before", "counts", "once", "twice", "often"))
+    _, before, counts, once, twice, often = _looked_up(model, "words", distinct, ("before", "counts", "once", "twice", "often"))
     pairs, pair_place = np.unique(_pair_keys(tokens[:-1], tokens[1:]), return_inverse=True)
-    owners = np.zeros(len(pairs), np.uint64)
-    owners[pair_place] = tokens[:-1]
-    together = _looked_up(model, "once", owners, pairs, ())[0] + _looked_up(model, "more", owners, pairs, ("counts",))[1]
+    together = _looked_up(model, "once", pairs, ())[0] + _looked_up(model, "more", pairs, ("counts",))[1]
     single = _discounted(before, model.lower_discounts) / max(model.pairs, 1) + model.left_over / (model.types + 1)
     a, b, c = model.discounts
     left = np.where(counts > 0, (a * once + b * twice + c * often) / np.maximum(counts, 1), 1)

@@ -1,6 +1,8 @@
 """Operators that compare or cut texts: spans, benchmark items, licences, URLs, tokens."""
 
+import math
 import os
+import random
 import re
 import textwrap
 from pathlib import Path
@@ -13,7 +15,7 @@ from spindle.llm.bpe import decode_ids, encode_texts
 from spindle.llm.decontaminate import find_benchmark_items
 from spindle.llm.licences import known_licences, scan_licences
 from spindle.llm.repeated_spans import remove_repeated_spans
-from spindle.llm.url_filter import Rule, WordSplitter, judge_urls
+from spindle.llm.url_filter import Rule, judge_urls, split_letters
 
 ODD_TEXTS = [None, "", " ", "\n\t", "a", "é" * 50, "word " * 3000, "x" * 20_000, "Ａ \u0000 b c", "It's 3.5%, isn't it?  [SEP]", "日本語のテキスト 😀👍🏽"]
 
@@ -123,7 +125,7 @@ def test_url_rules_and_words(spark):
         8: "ftp://notexample.com",
     }
     rules = [Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"), Rule("block", "net", "/es/")]
-    words = {"free": 50, "good": 60, "news": 40, "story": 30, "win": 10}
+    words = spark.createDataFrame([("free", 50), ("good", 60), ("news", 40), ("story", 30), ("win", 10)], "word string, count long")
     rows = {r.page_id: r for r in judge_urls(spark.createDataFrame(list(urls.items()), "page_id long, url string"), words, rules).collect()}
     assert [(rows[i].rule, rows[i].verdict) for i in (1, 2, 3)] == [
         ("example.com/en/", "block"),
@@ -137,9 +139,38 @@ def test_url_rules_and_words(spark):
 
 
 def test_run_together_words_are_split():
-    splitter = WordSplitter({"free": 50, "casino": 5, "bets": 5, "be": 40, "no": 90})
-    assert splitter.words("freecasinobets") == ["free", "casino", "bets"]
-    assert splitter.words("") == []
+    assert split_letters("freecasinobets", {"free": 50, "casino": 5, "bets": 5, "be": 40, "no": 90}, 191) == ["free", "casino", "bets"]
+    assert split_letters("", {}, 1) == []
+
+
+def test_splitting_finds_the_likeliest_of_all_splits():
+    rng = random.Random(4)
+    for _ in range(60):
+        letters = "".join(rng.choices("abc", k=9))
+        counts = {letters[i : i + rng.randint(1, 4)]: rng.randint(1, 50) for i in range(9)}
+        total = sum(counts.values()) + 1
+
+        def score(words):
+            return sum(math.log(counts[w] / total) if w in counts else math.log(10 / total) - len(w) * math.log(10) for w in words)
+
+        every = []
+        for cuts in range(1 << 8):
+            ends = [i + 1 for i in range(8) if cuts >> i & 1] + [9]
+            every.append([letters[a:b] for a, b in zip([0, *ends], ends)])
+        assert math.isclose(score(split_letters(letters, counts, total)), max(map(score, every)))
+
+
+def test_rare_words_and_odd_urls_are_judged(spark):
+    # Made-up hosts: "zorkgoods" is unwanted through a word that the caller names and that occurs once.
+    urls = [(i, f"http://site{i}.org/{w}") for i, w in enumerate(["news", "story", "music", "maps"] * 20)]
+    odd = [(100, "http://freezorkgoods.org/"), (101, None), (102, "http://1.2.3.4/"), (103, "http://a.org/" + "long" * 20_000), (103, "http://a.org/")]
+    words = spark.createDataFrame([("free", 9), ("goods", 9)], "word string, count long")
+    table = spark.createDataFrame(urls + odd, "page_id long, url string").withColumns({"score": F.lit("old"), "piece": F.lit(1), "n": F.lit(2)})
+    judged = judge_urls(table, words, [], unwanted=["zork"])
+    rows = judged.collect()
+    assert [r.page_id for r in rows if r.verdict == "block"] == [100]
+    assert len(rows) == len(urls) + len(odd) and {(r.piece, r.n) for r in rows} == {(1, 2)}
+    assert judge_urls(table.where("false"), words.where("false"), []).collect() == []
 
 
 def test_token_ids_equal_those_of_the_tokenizer_library(spark, documents, sentence):
