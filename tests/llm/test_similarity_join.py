@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from spindle.llm.similarity_join import link_documents, one_per_group, sketch
+from spindle.llm.similarity_join import _compare_sketches, link_documents, one_per_group, sketch
 
 
 def shingles(text: str | None, size: int) -> set[tuple[str, ...]]:
@@ -67,6 +67,20 @@ def test_sketches_never_exceed_the_true_difference():
         assert bits <= len(np.setxor1d(a, b))
 
 
+@pytest.mark.parametrize(("sets", "rows"), [(40, 2), (300, 300)])
+def test_unrelated_sets_of_a_signature_are_compared_once(spark, sets, rows):
+    rng = np.random.default_rng(4)
+    shingles = [rng.integers(0, 1 << 62, 200).astype(np.uint64) for _ in range(sets)]
+    shingles[5] = np.append(shingles[3][1:], np.uint64(7))
+    filed = [(1, key, 200, key, bytearray(sketch(s))) for key, s in enumerate(shingles)]
+    filed = spark.createDataFrame(filed, "signature long, key long, size int, component long, sketch binary").coalesce(1)
+    near = _compare_sketches(filed, 85, closest=True).collect()
+    assert {(r.key, r.b) for r in near if r.b is not None} == {(3, 5), (5, 3)}
+    # Where not all pairs were compared, every set stays for the complete search.
+    assert len(near) == rows
+    assert [(r.a, r.b) for r in _compare_sketches(filed, 85, closest=False).collect()] == [(3, 5)]
+
+
 def test_one_document_of_each_group_stays(spark, documents, sentence):
     text = sentence(60)
     texts = {1: text, 2: text, 3: text + " end", 4: sentence(60), 5: None, 6: "", 7: None}
