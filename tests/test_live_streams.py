@@ -56,6 +56,20 @@ def test_trends_are_reported_when_due_and_corrected_later(spark, tmp_path):
     assert len(every) == 5 + 5 + 5  # one slot is one short and four long windows
 
 
+def test_messages_land_in_few_files_whatever_the_session(spark, tmp_path):
+    rows = spark.createDataFrame([message(i, "A", i) for i in range(400)], MESSAGE_SCHEMA)
+    before = spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        land_messages(rows, str(tmp_path / "topic"), 100)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before[0])
+        spark.conf.set("spark.sql.shuffle.partitions", before[1])
+    assert 4 <= len(list((tmp_path / "topic").glob("*.parquet"))) <= 12
+    assert spark.read.parquet(str(tmp_path / "topic")).count() == 400
+
+
 @pytest.mark.parametrize("max_rows", [5, 1000])
 def test_each_reading_is_logged_once(spark, tmp_path, max_rows):
     rows = build_messages(60)
