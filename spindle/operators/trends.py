@@ -51,10 +51,19 @@ def with_windows(slots: DataFrame) -> DataFrame:
     return slots.select("*", F.inline(windows))
 
 
+def window_sums(parts: DataFrame) -> DataFrame:
+    """Add up the measures of each machine's windows, which ``parts`` may hold in several rows."""
+    grouped = parts.groupBy("machine_id", "window_minutes", "window_start", "window_end")
+    return grouped.agg(*[F.sum(c).alias(c) for c in _SUMS], *[F.max(c).alias(c) for c in _PEAKS])
+
+
 def window_trends(slots: DataFrame) -> DataFrame:
     """One row per machine and window with a reading: counts, means and peaks; ``slots`` may hold a slot in parts."""
-    grouped = with_windows(slots).groupBy("machine_id", "window_minutes", "window_start", "window_end")
-    summed = grouped.agg(*[F.sum(c).alias(c) for c in _SUMS], *[F.max(c).alias(c) for c in _PEAKS])
+    return window_means(window_sums(with_windows(slots)))
+
+
+def window_means(summed: DataFrame) -> DataFrame:
+    """Counts, means and peaks from the added measures of windows."""
 
     def mean(name: str):
         return F.when(F.col(f"{name}_count") > 0, F.col(f"{name}_sum") / F.col(f"{name}_count"))

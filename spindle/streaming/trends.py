@@ -2,7 +2,8 @@
 
 Each micro-batch adds its slot measures to a stored table. A window is
 reported once the newest event time has passed its end by the allowed delay;
-a reading that comes later still changes it, and the window is reported again.
+a reading that comes later still changes it. Measures add up, so the correction
+holds only what is new, and a batch costs no more however long the stream has run.
 """
 
 from __future__ import annotations
@@ -13,19 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
-from spindle.operators.trends import LONG_WINDOW_MINUTES, slot_measures, window_trends, with_windows
+from spindle.operators.trends import LONG_WINDOW_MINUTES, slot_measures, window_means, window_sums, window_trends, with_windows
 from spindle.schemas import READING_SCHEMA
 from spindle.sources.files import read_written
 from spindle.streaming.merge import previous_version
 from spindle.streaming.writer import ParquetBatchSink
 
 _PROGRESS = StructType([StructField("newest", TimestampType())])
-_WINDOW = ["machine_id", "window_minutes", "window_start"]
-_NEVER = dt.datetime(1, 1, 3, tzinfo=dt.timezone.utc)
 
 
 class TrendSink:
-    """``foreachBatch`` sink: stores slot measures and writes the windows that are due or have changed.
+    """``foreachBatch`` sink: stores slot measures and writes the windows that are due and what is added to earlier ones.
 
     Everything is written by batch id, so a replayed batch replaces its output.
     """
@@ -40,40 +39,41 @@ class TrendSink:
         spark = batch.sparkSession
         added = slot_measures(batch).withColumns({"slot_date": F.to_date("slot_start"), "batch_id": F.lit(batch_id).cast("long")}).cache()
         try:
-            seen = added.agg(F.max("latest"), F.min("slot_start")).first()
-            if seen[0] is None:
+            latest = added.agg(F.max("latest")).first()[0]
+            if latest is None:
                 return
-            # Folders by day, so a correction reads only the days it concerns.
+            # Folders by day, so windows that become due read only their own days.
             writer = added.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("slot_date", "batch_id").parquet(self.slots)
-            self._report(spark, added, seen[0].astimezone(dt.timezone.utc), seen[1].astimezone(dt.timezone.utc), batch_id)
+            self._report(spark, added, latest.astimezone(dt.timezone.utc), batch_id)
         finally:
             added.unpersist()
 
-    def _report(self, spark: SparkSession, added: DataFrame, latest: dt.datetime, earliest: dt.datetime, batch_id: int) -> None:
+    def _report(self, spark: SparkSession, added: DataFrame, latest: dt.datetime, batch_id: int) -> None:
         previous = previous_version(spark, self.progress, _PROGRESS, batch_id)
         row = None if previous is None else previous.first()
         before = row.newest.astimezone(dt.timezone.utc) if row else None
         newest = latest if before is None else max(before, latest)
-        due, was_due = newest - self.delay, _NEVER if before is None else before - self.delay
-        changed = with_windows(added).where(F.col("window_end") <= F.lit(due)).select(*_WINDOW).distinct()
-        since = min(earliest, was_due) if before else earliest
-        since = since - dt.timedelta(minutes=LONG_WINDOW_MINUTES) if since > _NEVER else since
-        slots = spark.read.schema(added.schema).parquet(self.slots).where(F.col("batch_id") <= batch_id)
-        slots = slots.where((F.col("slot_date") >= F.lit(since.date())) & (F.col("slot_start") >= F.lit(since)))
-        windows = window_trends(slots).where(F.col("window_end") <= F.lit(due))
-        late = changed.withColumn("changed", F.lit(True))
-        reported = windows.join(late, _WINDOW, "left").where(F.col("changed") | (F.col("window_end") > F.lit(was_due)))
-        self.reports(reported.drop("changed", "window_end"), batch_id)
+        due = newest - self.delay
+        if before is None:
+            parts = with_windows(added).where(F.col("window_end") <= F.lit(due))
+        else:
+            was_due = before - self.delay
+            # Windows reported before only gain what this batch adds; those that are due now need all their slots.
+            parts = with_windows(added).where(F.col("window_end") <= F.lit(was_due))
+            if due > was_due:
+                since = was_due - dt.timedelta(minutes=LONG_WINDOW_MINUTES)
+                slots = spark.read.schema(added.schema).parquet(self.slots).where(F.col("batch_id") <= batch_id)
+                slots = slots.where(F.col("slot_date").between(F.lit(since.date()), F.lit(due.date())))
+                slots = slots.where((F.col("slot_start") >= F.lit(since)) & (F.col("slot_start") < F.lit(due)))
+                parts = parts.unionByName(with_windows(slots).where((F.col("window_end") > F.lit(was_due)) & (F.col("window_end") <= F.lit(due))))
+        self.reports(window_sums(parts), batch_id)
         spark.createDataFrame([(newest,)], _PROGRESS).write.mode("overwrite").parquet(f"{self.progress}/version={batch_id}")
 
 
 def reported_windows(spark: SparkSession, root: str) -> DataFrame:
-    """The windows reported so far, each as last corrected."""
-    reports = spark.read.parquet(f"{root}/reports")
-    values = [c for c in reports.columns if c not in (*_WINDOW, "batch_id")]
-    latest = reports.groupBy(*_WINDOW).agg(F.max_by(F.struct(*values), "batch_id").alias("last"))
-    return latest.select(*_WINDOW, "last.*")
+    """The windows reported so far, with all corrections."""
+    return window_means(window_sums(spark.read.parquet(f"{root}/reports"))).drop("window_end")
 
 
 def all_windows(spark: SparkSession, root: str) -> DataFrame:

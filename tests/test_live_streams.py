@@ -56,6 +56,15 @@ def test_trends_are_reported_when_due_and_corrected_later(spark, tmp_path):
     assert len(every) == 5 + 5 + 5  # one slot is one short and four long windows
 
 
+def test_a_late_reading_adds_only_itself_to_the_reports(spark, tmp_path):
+    topic, root = tmp_path / "topic", str(tmp_path / "job")
+    temperature_trend_job(landed(spark, topic, [message(i, "A", i) for i in range(100)], 100), root, dt.timedelta(0))
+    temperature_trend_job(landed(spark, topic, [message(100, "A", 2)], 100), root, dt.timedelta(0))
+    added = spark.read.parquet(f"{root}/reports").where("batch_id = 1").collect()
+    assert {r.readings for r in added} == {1} and len(added) == 5
+    assert windows(reported_windows(spark, root))["A", 15, 0][0] == 16
+
+
 def test_messages_land_in_few_files_whatever_the_session(spark, tmp_path):
     rows = spark.createDataFrame([message(i, "A", i) for i in range(400)], MESSAGE_SCHEMA)
     before = spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions")
