@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from spindle.llm.similarity_join import _compare_sketches, link_documents, one_per_group, sketch
+from spindle.llm.similarity_join import _compare_sketches, _likely, differing_bits, link_documents, one_per_group, sketch
 
 
 def shingles(text: str | None, size: int) -> set[tuple[str, ...]]:
@@ -67,6 +67,21 @@ def test_sketches_never_exceed_the_true_difference():
         assert bits <= len(np.setxor1d(a, b))
 
 
+def test_fine_sketches_tell_large_sets_apart(spark):
+    rng = np.random.default_rng(5)
+    first = rng.integers(0, 1 << 62, 4050).astype(np.uint64)
+    # A near copy that is just large enough for a longer sketch, and a set that shares a long passage only.
+    sets = [first, np.append(first, rng.integers(0, 1 << 62, 60).astype(np.uint64)), np.append(first[:1500], rng.integers(0, 1 << 62, 2500).astype(np.uint64))]
+    fine = [sketch(s, 1 << len(s).bit_length()) for s in sets]
+    assert len(fine[0]) < len(fine[1])
+    assert differing_bits(fine[0], fine[1]) <= 60
+    # Short sketches of such large sets differ in too few bits to rule anything out.
+    assert differing_bits(sketch(sets[0]), sketch(sets[2])) < 8050 * 20 // 180
+    sketches = spark.createDataFrame([(k, len(s), bytearray(f)) for k, (s, f) in enumerate(zip(sets, fine))], "key long, n_shingles long, fine binary")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
+    assert [(r.a, r.b) for r in _likely(pairs, sketches, 80).collect()] == [(0, 1)]
+
+
 @pytest.mark.parametrize(("sets", "rows"), [(40, 2), (300, 300)])
 def test_unrelated_sets_of_a_signature_are_compared_once(spark, sets, rows):
     rng = np.random.default_rng(4)
