@@ -59,21 +59,21 @@ def topic_stream(
     With ``servers`` the topic is read from Kafka, from position ``starting``,
     with ``seq`` derived from partition and offset. Otherwise the topic table
     landed in ``folder`` is read from its start; a table with more messages is
-    first landed again in files of that size, because a stream takes whole
-    files. Each micro-batch is hashed on ``seq`` over the session's
-    parallelism before parsing.
+    first landed again in smaller files, because a stream takes whole files.
+    A micro-batch is then as many files as the session has cores, so that all
+    cores read and parse it without a shuffle. A single file is hashed on
+    ``seq`` over the session's parallelism instead.
     """
     prepare(spark)
     if servers:
         return kafka_source(spark, servers, topic, starting=starting, fail_on_loss=fail_on_loss, max_per_trigger=max_per_trigger)
     table = read_table(spark, folder, TOPIC_TABLE.removesuffix(".parquet"), MESSAGE_SCHEMA)
+    cores = spark.sparkContext.defaultParallelism
     if table.count() <= max_per_trigger:
-        stream = message_file_stream(spark, folder, TOPIC_TABLE, fail_on_loss=fail_on_loss)
-    else:
-        landing = work_dir(spark, "landing")
-        land_messages(table, landing, max_per_trigger)
-        stream = message_file_stream(spark, landing, max_files_per_trigger=1, fail_on_loss=fail_on_loss)
-    return stream.repartition(spark.sparkContext.defaultParallelism, "seq")
+        return message_file_stream(spark, folder, TOPIC_TABLE, fail_on_loss=fail_on_loss).repartition(cores, "seq")
+    landing, files = work_dir(spark, "landing"), min(cores, max_per_trigger)
+    land_messages(table, landing, max_per_trigger // files)
+    return message_file_stream(spark, landing, max_files_per_trigger=files, fail_on_loss=fail_on_loss)
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from spindle.operators.quality import drop_duplicate_readings
 from spindle.operators.readings import parse_event_time, parse_readings
-from spindle.plans.streams import deduplicated_log_job, temperature_trend_job
+from spindle.plans.streams import deduplicated_log_job, temperature_trend_job, topic_stream
 from spindle.schemas import MESSAGE_SCHEMA
 from spindle.sources.files import land_messages, message_file_stream
+from spindle.streaming.pipeline import run_pipeline
 from spindle.streaming.service import TelemetryService, logged_messages
 from spindle.streaming.trends import reported_windows
 from tests.test_streaming import START, build_messages
@@ -117,3 +118,21 @@ def test_the_service_logs_what_arrives_until_it_is_stopped(spark, tmp_path, capf
     sizes = log.groupBy("batch_id").agg(F.count("*").alias("n"), F.min("seq").alias("s")).collect()
     assert max(r.n for r in sizes if r.s < 30) <= 4 and max(r.n for r in sizes) <= 7
     assert "anomaly_level" in capfd.readouterr().out
+
+
+def test_micro_batches_of_a_large_topic_are_read_by_several_tasks_without_a_shuffle(spark, tmp_path):
+    rows = [message(n, "A", n) for n in range(1000)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "sensor_messages.parquet"))
+    batches = []
+
+    def tasks(batch, _):
+        seq = [F.min("seq").alias("low"), F.max("seq").alias("high"), F.count("*").alias("rows")]
+        batches.append(batch.groupBy(F.spark_partition_id()).agg(*seq).orderBy("low").collect())
+
+    run_pipeline(topic_stream(spark, str(tmp_path), max_per_trigger=300), {"tasks": tasks}, str(tmp_path / "_checkpoints"))
+    assert all(sum(t.rows for t in batch) <= 300 for batch in batches)
+    assert all(len(batch) > 1 for batch in batches[:-1])
+    # Tasks hold files as they were landed, one after the other over the whole topic.
+    found = [t for batch in batches for t in batch]
+    assert [t.low for t in found] == [0, *(t.high + 1 for t in found[:-1])]
+    assert found[-1].high == 999 and all(t.high - t.low + 1 == t.rows for t in found)
