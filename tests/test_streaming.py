@@ -15,7 +15,7 @@ from spindle.plans.streams import quarantine_routes, QuarantineSink
 from spindle.sources.files import message_file_stream
 from spindle.streaming.pipeline import graded_stream, log_rows, run_pipeline
 from spindle.streaming.state import stream_sequence_check
-from spindle.streaming.writer import BatchWriter, ParquetBatchSink
+from spindle.streaming.writer import BatchWriter, ConsoleBatchSink, ParquetBatchSink, PartialAggregateSink
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -143,6 +143,22 @@ def test_empty_batch_is_skipped(spark):
     assert called == []
 
 
+def test_sinks_that_count_rows_get_the_batch_without_a_cached_copy(spark, tmp_path):
+    df = spark.range(5).withColumn("even", F.col("id") % 2 == 0)
+    sinks = {
+        "log": ParquetBatchSink(str(tmp_path / "log")),
+        "console": ConsoleBatchSink(copy_to=str(tmp_path / "console")),
+        "counts": PartialAggregateSink(str(tmp_path / "counts"), lambda batch: batch.groupBy("even").count()),
+    }
+    for name, sink in sinks.items():
+        seen = []
+        writer = BatchWriter(sink, on_written=lambda batch, batch_id, rows: seen.append((batch_id, rows, batch.is_cached)))
+        writer(df, 3)
+        writer(df.filter("id < 0"), 4)
+        assert seen == [(3, 5, False)], name
+        assert [r.batch_id for r in spark.read.parquet(str(tmp_path / name)).select("batch_id").distinct().collect()] == [3]
+
+
 def test_files_per_trigger_bound_batch_size(spark, tmp_path):
     rows = build_messages()
     cap = 10
